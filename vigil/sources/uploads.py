@@ -57,8 +57,20 @@ UPLOAD_ROW_COLUMNS = ("file_id", *CHECK_FIELDS)
 OUTPUT_ROWS = 20_000
 
 
+def _frame(buf: list[dict]) -> pd.DataFrame:
+    """Rows as a frame with one explicit dtype per column (nullable integers
+    keep 64-bit ids exact; dates stay Python dates even when all are null)."""
+    cols = {}
+    for f in DECODED_SCHEMA.fields:
+        values = [r.get(f.name) for r in buf]
+        if isinstance(f.dataType, T.LongType):
+            cols[f.name] = pd.array(values, dtype="Int64")
+        else:
+            cols[f.name] = pd.Series(values, dtype="object")
+    return pd.DataFrame(cols)
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [f.name for f in DECODED_SCHEMA.fields]
     buf: list[dict] = []
     for batch in batches:
         for file_id, name, content in zip(batch["file_id"], batch["file_name"], batch["content"]):
@@ -76,10 +88,10 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for i, r in enumerate(rows, start=1):
                 buf.append({**head, "row_no": i, **r})
             if len(buf) >= OUTPUT_ROWS:
-                yield pd.DataFrame(buf, columns=names)
+                yield _frame(buf)
                 buf = []
     if buf:
-        yield pd.DataFrame(buf, columns=names)
+        yield _frame(buf)
 
 
 def decode_uploads(uploads: DataFrame) -> DataFrame:
