@@ -48,7 +48,11 @@ def monthly_series(df: DataFrame, by: Sequence[str] = (), modes: Sequence[str] =
     Without ``by`` the result has one row per mode even for an empty input,
     with zero totals and empty arrays.
     """
-    m = monthly_measures(df, by)
+    return series_from_monthly(monthly_measures(df, by), by, modes)
+
+
+def series_from_monthly(m: DataFrame, by: Sequence[str] = (), modes: Sequence[str] = MODES) -> DataFrame:
+    """:func:`monthly_series` from monthly measures ``{*by, month, n, c}``."""
     s = m.groupBy(*by).agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
         F.coalesce(F.sum("c"), F.lit(0)).alias("c"),

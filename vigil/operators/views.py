@@ -1,23 +1,35 @@
 """Saved dashboard views evaluated together in one pass over the check log.
 
 A saved view is a filter set (date range and six value lists) and a mode.
-Instead of one scan per view, the view table is broadcast and joined to the
-log with the view's filter as the join condition, so every check is tested
-against every view inside the scan stage and the result is aggregated per
-view (partially, before the shuffle).  The view table is a small
-configuration table; its size is checked on the driver, and a larger one is
-processed in contiguous ``filter_id`` ranges of bounded size, one broadcast
-each, whose results are unioned.
+Testing every check against every view would cost rows x views.  Instead,
+each view is indexed by one *driver* dimension - the most selective of its
+lists that restricts anything - and each check is matched only with the views whose
+driver list holds the check's value there:
+
+1. the log is scanned once; each check is expanded in the same stage into
+   its six (dimension, value) pairs;
+2. a hash join on (dimension, value), null-safe so that a listed null matches
+   a null value, against the view index yields candidate (view, check) pairs,
+   only views that can keep the check;
+3. the full view filter (date range and all six lists) is applied to the
+   candidates only;
+4. views without any list restrict only dates: they are served from a
+   per-day aggregate of the log (one row per day), joined on the date range.
+
+Both parts produce monthly measures per view, from which the headline
+figures and the forecasts follow.  The view index is broadcast when its size,
+counted on the driver, is within :data:`MAX_BROADCAST_ENTRIES`; otherwise
+Spark joins it by shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.calendar import check_date
-from vigil.functions.measures import is_compliant, measure_aggs, pct_or_zero
-from vigil.operators.forecast import monthly_series, with_prediction
+from vigil.functions.calendar import check_date, month_start
+from vigil.functions.measures import is_compliant, pct_or_zero
+from vigil.operators.forecast import series_from_monthly, with_prediction
 from vigil.schema import DIMENSIONS
 
 # The list column of a saved view that restricts each dimension.
@@ -30,12 +42,17 @@ VIEW_LISTS = {
     "violation_type": "violation_types",
 }
 
-# Views broadcast per join; beyond this the views are processed in ranges.
-MAX_VIEWS_PER_BROADCAST = 20_000
+# Largest view index (one entry per listed driver value) that is broadcast.
+MAX_BROADCAST_ENTRIES = 1_000_000
+
+# Order in which a view's restricted lists are tried as its driver: labels
+# with many distinct values (employees, cameras) match few checks each, a
+# shift matches about a third of the log.
+DRIVER_ORDER = ("employee_name", "camera", "factory", "department", "violation_type", "shift")
 
 
 def prepare_views(views: DataFrame) -> DataFrame:
-    """Normalise the view table: lower-case mode and per-list helper flags."""
+    """Normalise the view table: lower-case mode and per-list helper columns."""
     cols = [
         F.col("filter_id").alias("v_filter_id"),
         F.lower(F.col("mode")).alias("v_mode"),
@@ -52,12 +69,15 @@ def prepare_views(views: DataFrame) -> DataFrame:
     return views.select(*cols)
 
 
+def date_condition() -> Column:
+    """The check's ``check_date`` lies in the view's range (null bounds open)."""
+    d = F.col("check_date")
+    return (F.col("v_start").isNull() | (d >= F.col("v_start"))) & (F.col("v_end").isNull() | (d <= F.col("v_end")))
+
+
 def view_condition() -> Column:
-    """Join condition: the check lies in the view's range and lists."""
-    d = check_date()
-    cond = F.col("check_ts").isNotNull()
-    cond = cond & (F.col("v_start").isNull() | (d >= F.col("v_start")))
-    cond = cond & (F.col("v_end").isNull() | (d <= F.col("v_end")))
+    """The full view filter on a (view, check) pair."""
+    cond = date_condition()
     for dim in DIMENSIONS:
         c = F.col(dim)
         allowed = (
@@ -69,27 +89,57 @@ def view_condition() -> Column:
     return cond
 
 
-def _view_chunks(views: DataFrame) -> list[DataFrame]:
+def _index(views: DataFrame) -> tuple[DataFrame, DataFrame]:
     prepared = prepare_views(views)
-    count = prepared.count()
-    if count <= MAX_VIEWS_PER_BROADCAST:
-        return [prepared]
-    ranked = prepared.withColumn(
-        "v_chunk", F.floor((F.row_number().over(Window.orderBy("v_filter_id")) - 1) / MAX_VIEWS_PER_BROADCAST)
+    lists = views.select(F.col("filter_id").alias("v_filter_id"), *VIEW_LISTS.values())
+    with_lists = prepared.join(lists, "v_filter_id")
+    driver = F.coalesce(*[F.when(~F.col(f"v_{d}_open"), F.lit(d)) for d in DRIVER_ORDER])
+    with_lists = with_lists.withColumn("v_driver", driver)
+    values = F.coalesce(*[F.when(F.col("v_driver") == F.lit(d), F.col(VIEW_LISTS[d])) for d in DIMENSIONS])
+    index = (
+        with_lists.where(F.col("v_driver").isNotNull())
+        .select("*", F.explode(F.array_distinct(values)).alias("v_value"))
+        .drop(*VIEW_LISTS.values())
+    )
+    open_views = with_lists.where(F.col("v_driver").isNull()).drop(*VIEW_LISTS.values(), "v_driver")
+    return index, open_views
+
+
+def view_monthly_measures(checks: DataFrame, views: DataFrame) -> DataFrame:
+    """``{v_filter_id, v_mode, month, n, c}``: measures of each view's kept
+    checks per calendar month (``month`` is the month's first day)."""
+    index, open_views = _index(views)
+    if index.count() <= MAX_BROADCAST_ENTRIES:
+        index = F.broadcast(index)
+    dated = checks.where(F.col("check_ts").isNotNull()).select(*DIMENSIONS, check_date().alias("check_date"))
+    dated = spread_over_cores(dated)
+
+    pairs = F.array(*[F.struct(F.lit(d).alias("dim"), F.col(d).cast("string").alias("value")) for d in DIMENSIONS])
+    expanded = dated.select("*", F.inline(pairs))
+    key = (F.col("dim") == F.col("v_driver")) & F.col("value").eqNullSafe(F.col("v_value"))
+    candidates = expanded.join(index, key, "inner").where(view_condition())
+    restricted = candidates.groupBy("v_filter_id", "v_mode", month_start(F.col("check_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_compliant()).alias("c")
     )
-    chunks = -(-count // MAX_VIEWS_PER_BROADCAST)
-    return [ranked.where(F.col("v_chunk") == i).drop("v_chunk") for i in range(chunks)]
 
+    # Views without lists: a per-day aggregate joined on the date range.
+    daily = dated.groupBy("check_date").agg(F.count(F.lit(1)).alias("dn"), F.count_if(is_compliant()).alias("dc"))
+    whole = daily.join(F.broadcast(open_views), date_condition(), "inner")
+    unrestricted = whole.groupBy("v_filter_id", "v_mode", month_start(F.col("check_date")).alias("month")).agg(
+        F.sum("dn").alias("n"), F.sum("dc").alias("c")
+    )
+    return restricted.unionByName(unrestricted)
 
-def checks_per_view(checks: DataFrame, views: DataFrame, columns: list[str]) -> list[DataFrame]:
-    """The (view, check) pairs where the view keeps the check, per view range.
 
-    ``columns`` are the check columns to carry; the view columns ``v_*`` are
-    attached.  Each list element is one broadcast join.
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan yields
+    fewer tasks than cores (a small log in a single file).  A large log
+    already arrives in many splits and is left as it is, without a shuffle.
     """
-    needed = sorted(set(columns) | {"check_ts", *DIMENSIONS})
-    slim = checks.select(*needed)
-    return [slim.join(F.broadcast(chunk), view_condition(), "inner") for chunk in _view_chunks(views)]
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def kpi_by_view(checks: DataFrame, views: DataFrame) -> DataFrame:
@@ -97,18 +147,12 @@ def kpi_by_view(checks: DataFrame, views: DataFrame) -> DataFrame:
 
     Views that keep no row are present with zeros.
     """
-    parts = []
-    for pairs in checks_per_view(checks, views, []):
-        relevant = F.when(F.col("v_mode") == "violation", ~is_compliant()).otherwise(is_compliant())
-        parts.append(
-            pairs.groupBy("v_filter_id").agg(
-                F.count(F.lit(1)).alias("total_checks"), F.count_if(relevant).alias("relevant_checks")
-            )
-        )
-    agg = parts[0]
-    for p in parts[1:]:
-        agg = agg.unionByName(p)
-    out = views.select(F.col("filter_id")).join(agg.withColumnRenamed("v_filter_id", "filter_id"), "filter_id", "left")
+    m = view_monthly_measures(checks, views)
+    relevant = F.when(F.col("v_mode") == "violation", F.col("n") - F.col("c")).otherwise(F.col("c"))
+    agg = m.groupBy(F.col("v_filter_id").alias("filter_id")).agg(
+        F.sum("n").alias("total_checks"), F.sum(relevant).alias("relevant_checks")
+    )
+    out = views.select("filter_id").join(agg, "filter_id", "left")
     total = F.coalesce(F.col("total_checks"), F.lit(0)).cast("bigint")
     rel = F.coalesce(F.col("relevant_checks"), F.lit(0)).cast("bigint")
     return out.select("filter_id", total.alias("total_checks"), rel.alias("relevant_checks"),
@@ -122,14 +166,10 @@ def forecast_by_view(checks: DataFrame, views: DataFrame) -> DataFrame:
     fitted exactly as the whole-log forecast.  Views without rows, or without
     relevant rows, get method ``'none'`` and prediction 0.
     """
-    parts = []
-    for pairs in checks_per_view(checks, views, []):
-        s = monthly_series(pairs, ["v_filter_id", "v_mode"]).where(F.col("mode") == F.col("v_mode"))
-        parts.append(with_prediction(s).select("v_filter_id", "n_months", "method", "prediction"))
-    fc = parts[0]
-    for p in parts[1:]:
-        fc = fc.unionByName(p)
-    out = views.select("filter_id").join(fc.withColumnRenamed("v_filter_id", "filter_id"), "filter_id", "left")
+    m = view_monthly_measures(checks, views)
+    s = series_from_monthly(m, ["v_filter_id", "v_mode"]).where(F.col("mode") == F.col("v_mode"))
+    fc = with_prediction(s).select(F.col("v_filter_id").alias("filter_id"), "n_months", "method", "prediction")
+    out = views.select("filter_id").join(fc, "filter_id", "left")
     return out.select(
         "filter_id",
         F.coalesce(F.col("n_months"), F.lit(0)).cast("bigint").alias("months"),
@@ -141,7 +181,7 @@ def forecast_by_view(checks: DataFrame, views: DataFrame) -> DataFrame:
 def view_filters(views: DataFrame, filter_id: int):
     """The :class:`~vigil.operators.filters.Filters` and mode of one saved view.
 
-    Collects the single chosen row of the small view table to the driver.
+    Collects the single chosen row of the view table to the driver.
     """
     from vigil.operators.filters import Filters
 

@@ -9,6 +9,7 @@ read back, so downstream work starts from stored data rather than lineage.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,14 +125,22 @@ def page_tables(log: DataFrame, flt: filters.Filters) -> dict[str, DataFrame]:
     }
 
 
-def publish_pages(log: DataFrame, flt: filters.Filters, folder: str) -> list[tuple[str, str]]:
-    """Write each page table to ``folder/<page>/<table>``; return (name, path) pairs."""
-    written = []
-    for name, df in page_tables(log, flt).items():
+def publish_pages(log: DataFrame, flt: filters.Filters, folder: str, parallel: int = 8) -> list[tuple[str, str]]:
+    """Write each page table to ``folder/<page>/<table>``; return (name, path) pairs.
+
+    The tables are independent jobs; up to ``parallel`` of them are submitted
+    at once from a thread pool so the scheduler can overlap their stages.
+    """
+    tables = page_tables(log, flt)
+
+    def write(item):
+        name, df = item
         path = os.path.join(folder, name)
         df.write.mode("overwrite").parquet(path)
-        written.append((name, path))
-    return written
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(write, tables.items()))
 
 
 def publish_dashboard_tables(spark: SparkSession, data_dir: str, filter_id: int | None = None) -> DataFrame:
