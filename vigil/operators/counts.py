@@ -235,3 +235,35 @@ def outcome_label_audit(df: DataFrame) -> DataFrame:
         F.col("violation_type").eqNullSafe(F.lit(NAMED_OUTCOMES[0])).alias("is_compliant"),
         F.coalesce(F.col("violation_type").isin(list(NAMED_OUTCOMES)), F.lit(False)).alias("is_named"),
     )
+
+
+def late_arrival_profile(df: DataFrame) -> DataFrame:
+    """``{delay_days, checks, share}``: how many whole days after its check date
+    each check landed.
+
+    ``delay_days`` is the number of calendar days from the check date to the
+    landing date (``loaded_at``), null when either is missing; ``share`` is
+    the fraction of all checks.  It shows how late rows arrive, which decides
+    whether a lateness bound may be set on the refresh streams.
+    """
+    delay = F.datediff(F.to_date("loaded_at"), F.to_date("check_ts"))
+    g = df.groupBy(delay.alias("delay_days")).agg(F.count(F.lit(1)).alias("checks"))
+    return g.withColumn("share", F.col("checks").cast("double") / F.sum("checks").over(Window.partitionBy()))
+
+
+def employee_label_variants(df: DataFrame) -> DataFrame:
+    """``{normalized_name, employee_name, checks, variants}``: employee labels
+    that differ only by spaces or case.
+
+    A label's normal form trims it, collapses inner runs of spaces and folds
+    case.  Only normal forms with more than one raw label are listed, one row
+    per raw label with its check count.  Labels are counted first (partially
+    aggregated), so the grouping by normal form sees one row per label.
+    """
+    labels = drop_null_keys(df, ["employee_name"]).groupBy("employee_name").agg(F.count(F.lit(1)).alias("checks"))
+    norm = F.lower(F.regexp_replace(F.trim(F.col("employee_name")), r"\s+", " "))
+    labels = labels.withColumn("normalized_name", norm)
+    variants = F.count(F.lit(1)).over(Window.partitionBy("normalized_name"))
+    return labels.withColumn("variants", variants).where(F.col("variants") > 1).select(
+        "normalized_name", "employee_name", "checks", "variants"
+    )

@@ -192,6 +192,16 @@ def outcome_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.outcome_label_audit(_log(spark, data_dir))
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks per whole-day landing delay, over the whole log."""
+    return counts.late_arrival_profile(_log(spark, data_dir))
+
+
+def employee_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee labels that differ only by spaces or case, over the whole log."""
+    return counts.employee_label_variants(_log(spark, data_dir))
+
+
 # -- rates, zones and targets -----------------------------------------------
 
 def monthly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
