@@ -13,8 +13,9 @@ driver list holds the check's value there:
    only views that can keep the check;
 3. the full view filter (date range and all six lists) is applied to the
    candidates only;
-4. views without any list restrict only dates: they are served from a
-   per-day aggregate of the log (one row per day), joined on the date range.
+4. views without any list restrict only dates: they are served from
+   per-day counts (one row per day) taken by the same aggregate, joined on
+   the date range.
 
 Both parts produce monthly measures per view, from which the headline
 figures and the forecasts follow.  The view index is broadcast when its size,
@@ -42,6 +43,9 @@ VIEW_LISTS = {
     "violation_type": "violation_types",
 }
 
+# Pseudo-dimension of the one extra row per check that feeds the per-day counts.
+DAY_MARKER = "__day__"
+
 # Largest view index (one entry per listed driver value) that is broadcast.
 MAX_BROADCAST_ENTRIES = 1_000_000
 
@@ -107,28 +111,57 @@ def _index(views: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def view_monthly_measures(checks: DataFrame, views: DataFrame) -> DataFrame:
     """``{v_filter_id, v_mode, month, n, c}``: measures of each view's kept
-    checks per calendar month (``month`` is the month's first day)."""
+    checks per calendar month (``month`` is the month's first day).
+
+    One scan: every check yields its six (dimension, value) pairs plus a day
+    marker; the pairs meet the view index in a left hash join, and a single
+    aggregate counts both the kept (view, month) pairs and the checks per day.
+    The per-day counts serve the views without lists.  The plan is a single
+    flow from the scan, so the log is read once.
+    """
     index, open_views = _index(views)
     if index.count() <= MAX_BROADCAST_ENTRIES:
         index = F.broadcast(index)
     dated = checks.where(F.col("check_ts").isNotNull()).select(*DIMENSIONS, check_date().alias("check_date"))
     dated = spread_over_cores(dated)
 
-    pairs = F.array(*[F.struct(F.lit(d).alias("dim"), F.col(d).cast("string").alias("value")) for d in DIMENSIONS])
-    expanded = dated.select("*", F.inline(pairs))
-    key = (F.col("dim") == F.col("v_driver")) & F.col("value").eqNullSafe(F.col("v_value"))
-    candidates = expanded.join(index, key, "inner").where(view_condition())
-    restricted = candidates.groupBy("v_filter_id", "v_mode", month_start(F.col("check_date")).alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(is_compliant()).alias("c")
+    keys = [F.struct(F.lit(d).alias("dim"), F.col(d).cast("string").alias("value")) for d in DIMENSIONS]
+    day = F.struct(F.lit(DAY_MARKER).alias("dim"), F.lit(None).cast("string").alias("value"))
+    expanded = dated.select("*", F.inline(F.array(*keys, day)))
+    on = (F.col("dim") == F.col("v_driver")) & F.col("value").eqNullSafe(F.col("v_value"))
+    joined = expanded.join(index, on, "left")
+    is_day = F.col("dim") == F.lit(DAY_MARKER)
+    kept = joined.where(is_day | (F.col("v_filter_id").isNotNull() & view_condition()))
+    agg = kept.groupBy(
+        "v_filter_id",
+        "v_mode",
+        month_start(F.col("check_date")).alias("month"),
+        F.when(is_day, F.col("check_date")).alias("day"),
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(is_compliant()).alias("c"),
+        F.max(is_day).alias("is_day"),
     )
-
-    # Views without lists: a per-day aggregate joined on the date range.
-    daily = dated.groupBy("check_date").agg(F.count(F.lit(1)).alias("dn"), F.count_if(is_compliant()).alias("dc"))
-    whole = daily.join(F.broadcast(open_views), date_condition(), "inner")
-    unrestricted = whole.groupBy("v_filter_id", "v_mode", month_start(F.col("check_date")).alias("month")).agg(
-        F.sum("dn").alias("n"), F.sum("dc").alias("c")
+    # Day rows also serve the views without lists: a left join attaches every
+    # such view whose date range holds the day (days x those views, a small
+    # join on aggregated rows); view rows pass through unmatched.
+    ov = open_views.select(
+        F.col("v_filter_id").alias("o_filter_id"),
+        F.col("v_mode").alias("o_mode"),
+        F.col("v_start").alias("o_start"),
+        F.col("v_end").alias("o_end"),
     )
-    return restricted.unionByName(unrestricted)
+    d = F.col("day")
+    in_range = (F.col("o_start").isNull() | (d >= F.col("o_start"))) & (F.col("o_end").isNull() | (d <= F.col("o_end")))
+    merged = agg.join(F.broadcast(ov), F.col("is_day") & in_range, "left")
+    per_view = merged.select(
+        F.when(F.col("is_day"), F.col("o_filter_id")).otherwise(F.col("v_filter_id")).alias("v_filter_id"),
+        F.when(F.col("is_day"), F.col("o_mode")).otherwise(F.col("v_mode")).alias("v_mode"),
+        "month",
+        "n",
+        "c",
+    ).where(F.col("v_filter_id").isNotNull())
+    return per_view.groupBy("v_filter_id", "v_mode", "month").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
@@ -136,10 +169,14 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     fewer tasks than cores (a small log in a single file).  A large log
     already arrives in many splits and is left as it is, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect) keep
+        # the scan's own partitioning.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def kpi_by_view(checks: DataFrame, views: DataFrame) -> DataFrame:
