@@ -32,6 +32,7 @@ from vigil.functions.calendar import check_date, month_start
 from vigil.functions.measures import is_compliant, pct_or_zero
 from vigil.operators.forecast import series_from_monthly, with_prediction
 from vigil.schema import DIMENSIONS
+from vigil.session import spread_over_cores
 
 # The list column of a saved view that restricts each dimension.
 VIEW_LISTS = {
@@ -164,21 +165,6 @@ def view_monthly_measures(checks: DataFrame, views: DataFrame) -> DataFrame:
     return per_view.groupBy("v_filter_id", "v_mode", "month").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields
-    fewer tasks than cores (a small log in a single file).  A large log
-    already arrives in many splits and is left as it is, without a shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the context (Spark Connect) keep
-        # the scan's own partitioning.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def kpi_by_view(checks: DataFrame, views: DataFrame) -> DataFrame:
     """``{filter_id, total_checks, relevant_checks, current_rate}`` per saved view.
 

@@ -166,3 +166,19 @@ def publish_dashboard_tables(spark: SparkSession, data_dir: str, filter_id: int
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Tables of each dashboard page, by page name.
+PAGES = (
+    "overview", "employee", "unit", "shift", "time_series", "camera", "combined", "critical_zone",
+    "targets", "time_tracking", "shift_productivity", "predictive", "growth", "risk_radar", "association",
+)
+
+
+def report(log: DataFrame, page: str, flt: filters.Filters | None = None) -> dict[str, DataFrame]:
+    """The result tables of one dashboard page, both modes, keyed by table name."""
+    if page not in PAGES:
+        raise ValueError(f"unknown page {page!r}; expected one of {PAGES}")
+    tables = page_tables(log, flt or filters.Filters())
+    prefix = page + "/"
+    return {name[len(prefix):]: df for name, df in tables.items() if name.startswith(prefix)}

@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,3 +43,22 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "vigil", LAYOUT_VERSION, job, digest)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan yields
+    fewer tasks than cores.
+
+    Meant for stages that do much work per row (testing checks against saved
+    views, decoding uploaded files): a small table stored as a single file
+    would otherwise keep one core busy.  A large table already arrives in many
+    splits and is returned as it is, without a shuffle.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect) keep
+        # the scan's own partitioning.
+        return df
+    return df.repartition(cores) if splits < cores else df

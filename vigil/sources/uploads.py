@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.session import spread_over_cores
 from vigil.sources.filedecode import decode_file
 
 # The decoding step travels with the tasks, pickled by value.
@@ -96,7 +97,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def decode_uploads(uploads: DataFrame) -> DataFrame:
     """Decode every uploaded file; see the module docstring for the layout."""
-    files = uploads.select("file_id", "file_name", "content")
+    files = spread_over_cores(uploads.select("file_id", "file_name", "content"))
     return files.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
