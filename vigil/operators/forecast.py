@@ -115,11 +115,12 @@ def next_month_prediction(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def next_month_prediction_as_written(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``{mode, *by, prediction, month}`` as the original dashboard computes it.
+    """``{mode, *by, prediction, month}`` by the as-written dashboard formula.
 
-    Its monthly rates are taken over rows already split by outcome, so every
-    month is 100 or 0 and the flat rule always fires: the prediction is the
-    current rate, labelled with the last observed month rather than the next.
+    That formula takes its monthly rates over rows already split by outcome,
+    so every month is 100 or 0 and the flat rule always fires: the prediction
+    is the current rate, labelled with the last observed month rather than
+    the next.
     """
     s = monthly_series(df, by).where(F.size("ys") >= 1)
     return s.select(

@@ -230,7 +230,7 @@ def critical_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def critical_zones_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk zones as the original dashboard bins them: a rate of 0 has none."""
+    """Risk zones with the as-written binning: a rate of exactly 0 has no zone."""
     return rates.critical_zones(_log(spark, data_dir), as_written=True)
 
 

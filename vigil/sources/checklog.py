@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def require_columns(df: DataFrame, columns=REQUIRED_COLUMNS) -> None:
-    """Fail, before any work is done, when the log lacks a contract column."""
+    """Fail, before any work is done, when the log lacks a required column."""
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"check log lacks required columns: {', '.join(missing)}")
@@ -46,7 +46,7 @@ def with_check_date(df: DataFrame) -> DataFrame:
 def conform_check_log(df: DataFrame) -> DataFrame:
     """The typed analytics log: every landed row, with its check date.
 
-    Checks the seven-column contract first and raises ``ValueError`` when a
+    Checks the seven required columns first and raises ``ValueError`` when a
     column is missing, so nothing is written from a malformed log.  Values are
     copied unchanged: no trimming, case change or deduplication.
     """
