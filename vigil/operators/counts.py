@@ -267,3 +267,31 @@ def employee_label_variants(df: DataFrame) -> DataFrame:
     return labels.withColumn("variants", variants).where(F.col("variants") > 1).select(
         "normalized_name", "employee_name", "checks", "variants"
     )
+
+
+# Camera labels name their unit: F<factory>-D<department>-CAM<n>, or
+# F<factory>-GATE-CAM<n> for a factory gate.
+CAMERA_LABEL = r"^F(\d+)-(?:D(\d+)|GATE)-CAM\d+$"
+
+
+def camera_unit_mismatch(df: DataFrame) -> DataFrame:
+    """``{camera, factory, department, camera_factory, camera_department, checks}``.
+
+    Checks whose camera label names another factory, or another department
+    (gate cameras name only a factory), than the row's own unit, counted per
+    camera and unit.  Numbers compare as integers, so ``F01`` names factory
+    ``1``.  Rows with a null camera, factory or department, or a camera label
+    of another form, are left out.
+    """
+    base = drop_null_keys(df, ["camera", "factory", "department"]).where(F.col("camera").rlike(CAMERA_LABEL))
+    cam_factory = F.regexp_extract("camera", CAMERA_LABEL, 1)
+    cam_dept = F.nullif(F.regexp_extract("camera", CAMERA_LABEL, 2), F.lit(""))
+    g = base.groupBy("camera", "factory", "department").agg(F.count(F.lit(1)).alias("checks"))
+    g = g.select("camera", "factory", "department", cam_factory.alias("camera_factory"),
+                 cam_dept.alias("camera_department"), "checks")
+    def as_int(c):
+        return F.col(c).try_cast("bigint")
+
+    other_factory = ~as_int("camera_factory").eqNullSafe(as_int("factory"))
+    other_dept = F.col("camera_department").isNotNull() & ~as_int("camera_department").eqNullSafe(as_int("department"))
+    return g.where(other_factory | other_dept)
