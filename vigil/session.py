@@ -62,3 +62,26 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
         # the scan's own partitioning.
         return df
     return df.repartition(cores) if splits < cores else df
+
+
+def recommended_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings sized for a log of ``input_bytes`` on ``cores`` cores.
+
+    Shuffle partitions aim at about 128 MB of shuffled data each (adaptive
+    execution coalesces them further and splits skewed ones); scan splits
+    stay at 256 MB; Arrow batches to Python are bounded in bytes so whole
+    uploaded files cannot swell a batch; stream state lives in RocksDB.
+    """
+    target = 128 * 1024 * 1024
+    partitions = max(2 * cores, -(-input_bytes // target))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(2 * target),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
