@@ -45,14 +45,15 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(checkpoint_root(spark), "vigil", LAYOUT_VERSION, job, digest)
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields
-    fewer tasks than cores.
+def spread_over_cores(df: DataFrame, *by: str) -> DataFrame:
+    """Spread the rows over the cluster's cores when the scan yields fewer
+    tasks than cores: round-robin, or hashed on ``by`` when given.
 
     Meant for stages that do much work per row (testing checks against saved
-    views, decoding uploaded files): a small table stored as a single file
-    would otherwise keep one core busy.  A large table already arrives in many
-    splits and is returned as it is, without a shuffle.
+    views, decoding uploaded files, writing month folders): a small table
+    stored as a single file would otherwise keep one core busy.  A large table
+    already arrives in many splits and is returned as it is, without a
+    shuffle, so a large group is never funnelled into one task.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -61,7 +62,9 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
         # Sessions without direct access to the context (Spark Connect) keep
         # the scan's own partitioning.
         return df
-    return df.repartition(cores) if splits < cores else df
+    if splits >= cores:
+        return df
+    return df.repartition(cores, *by) if by else df.repartition(cores)
 
 
 def recommended_settings(input_bytes: int, cores: int) -> dict[str, str]:
