@@ -3,8 +3,8 @@
 A saved view is a filter set (date range and six value lists) and a mode.
 Testing every check against every view would cost rows x views.  Instead,
 each view is indexed by one *driver* dimension - the most selective of its
-lists that restricts anything - and each check is matched only with the views whose
-driver list holds the check's value there:
+lists that restricts anything - and each check is matched only with the
+views whose driver list holds the check's value there:
 
 1. the log is scanned once; each check is expanded in the same stage into
    its six (dimension, value) pairs;
@@ -56,8 +56,9 @@ MAX_BROADCAST_ENTRIES = 1_000_000
 DRIVER_ORDER = ("employee_name", "camera", "factory", "department", "violation_type", "shift")
 
 
-def prepare_views(views: DataFrame) -> DataFrame:
-    """Normalise the view table: lower-case mode and per-list helper columns."""
+def prepare_views(views: DataFrame, keep_lists: bool = False) -> DataFrame:
+    """Normalise the view table: lower-case mode and per-list helper columns,
+    plus the raw list columns with ``keep_lists``."""
     cols = [
         F.col("filter_id").alias("v_filter_id"),
         F.lower(F.col("mode")).alias("v_mode"),
@@ -71,6 +72,8 @@ def prepare_views(views: DataFrame) -> DataFrame:
             F.filter(lst, lambda x: x.isNotNull()).alias(f"v_{dim}_values"),
             F.coalesce(F.exists(lst, lambda x: x.isNull()), F.lit(False)).alias(f"v_{dim}_null"),
         ]
+    if keep_lists:
+        cols += [F.col(c) for c in VIEW_LISTS.values()]
     return views.select(*cols)
 
 
@@ -95,9 +98,8 @@ def view_condition() -> Column:
 
 
 def _index(views: DataFrame) -> tuple[DataFrame, DataFrame]:
-    prepared = prepare_views(views)
-    lists = views.select(F.col("filter_id").alias("v_filter_id"), *VIEW_LISTS.values())
-    with_lists = prepared.join(lists, "v_filter_id")
+    """(view index, views without lists) from the saved-view table."""
+    with_lists = prepare_views(views, keep_lists=True)
     driver = F.coalesce(*[F.when(~F.col(f"v_{d}_open"), F.lit(d)) for d in DRIVER_ORDER])
     with_lists = with_lists.withColumn("v_driver", driver)
     values = F.coalesce(*[F.when(F.col("v_driver") == F.lit(d), F.col(VIEW_LISTS[d])) for d in DIMENSIONS])
