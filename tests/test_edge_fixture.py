@@ -164,3 +164,8 @@ def test_empty_input_gives_zeros_not_errors(spark):
     assert {r["category"]: r["rate"] for r in rates.risk_summary(empty).collect()} == {"Compliance": 0.0, "Violation": 0.0}
     assert rates.growth_vs_baseline(empty).count() == 0
     assert {r["total"] for r in counts.shift_totals(empty).collect()} == {0}
+
+
+def test_unit_target_as_written_divides_by_named_outcomes(log):
+    t = rates.unit_targets(log, as_written=True).where("mode = 'violation' AND factory = '3' AND department = '3'").first()
+    assert t["actual_rate"] == 150.0

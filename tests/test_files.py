@@ -52,3 +52,20 @@ def test_page_reports_cover_every_page(spark):
         tables = report(log, page)
         assert tables, page
     assert set(report(log, "risk_radar")) == {"risk_summary", "department_outcome_mix", "low_performing_departments"}
+
+
+def test_named_sheet(spark, tmp_path):
+    body = [HEADER] + [[c, dt.date.fromisoformat(d), e, s, None if f is None else int(f), int(dp), cam, v]
+                       for c, d, e, s, f, dp, cam, v in EDGE_ROWS]
+    path = tmp_path / "two.xlsx"
+    path.write_bytes(workbook_bytes({"Notes": [["made-up notes sheet"]], "Sheet1": body}))
+    assert rows(load_checks(spark, str(path), sheet="Sheet1")) == expected()
+    assert load_checks(spark, str(path)).count() == 0  # the first sheet has no header
+
+
+def test_key_order_sorts_numeric_labels_by_value(spark):
+    from vigil.operators.counts import frequency_order, key_order
+
+    df = spark.createDataFrame([("10", 1), ("2", 5), ("1", 5), ("x", 2)], "factory string, count long")
+    assert [r["factory"] for r in key_order(df, "factory").collect()] == ["1", "2", "10", "x"]
+    assert [r["factory"] for r in frequency_order(df, "count", ["factory"]).collect()] == ["1", "2", "x", "10"]

@@ -212,6 +212,19 @@ def type_distribution(df: DataFrame) -> DataFrame:
     return t.withColumn("share", F.col("count").cast("double") / whole)
 
 
+def frequency_order(df: DataFrame, count: str = "count", keys: Sequence[str] = ()) -> DataFrame:
+    """Largest count first, ties by key: the display order of frequency tables."""
+    return df.orderBy(F.col(count).desc(), *[F.col(k).asc_nulls_last() for k in keys])
+
+
+def key_order(df: DataFrame, *keys: str) -> DataFrame:
+    """Ascending key order, numeric labels (``'2'`` before ``'10'``) by value."""
+    cols = []
+    for k in keys:
+        cols += [F.col(k).try_cast("bigint").asc_nulls_last(), F.col(k).asc_nulls_last()]
+    return df.orderBy(*cols)
+
+
 def count_by(df: DataFrame, keys: Sequence[str], counted: str | None = None) -> DataFrame:
     """Generic frequency table ``{*keys, count}`` over rows with non-null keys.
 

@@ -87,13 +87,27 @@ def unit_monthly_zones(df: DataFrame) -> DataFrame:
                     mode_zone(F.col("mode"), F.col("rate")).alias("zone"))
 
 
-def unit_targets(df: DataFrame, targets=UNIT_TARGETS) -> DataFrame:
+def unit_targets(df: DataFrame, targets=UNIT_TARGETS, as_written: bool = False) -> DataFrame:
     """``{mode, factory, department, relevant_checks, total_checks, target_rate, actual_rate}``.
 
     The unit's rate over all its checks beside the unit target (30 percent
-    violations, 70 percent compliance by default).
+    violations, 70 percent compliance by default).  With ``as_written=True``
+    the rate divides by the checks with an outcome only, as the dashboard's
+    formula does, so a unit with null outcomes can exceed 100 (and a unit
+    without any outcome gets a null rate).
     """
-    r = unit_rate(df)
+    if as_written:
+        g = drop_null_keys(df, ["factory", "department"]).groupBy("factory", "department").agg(
+            *measure_aggs("n", "nt", "c")
+        )
+        n, nt, c = F.col("n"), F.col("nt"), F.col("c")
+        r = per_mode(
+            g, ["factory", "department"],
+            {"relevant_checks": n - c, "total_checks": nt, "rate": pct(n - c, nt)},
+            {"relevant_checks": c, "total_checks": nt, "rate": pct(c, nt)},
+        )
+    else:
+        r = unit_rate(df)
     target = F.when(F.col("mode") == VIOLATION, F.lit(float(targets[VIOLATION]))).otherwise(
         F.lit(float(targets[COMPLIANCE]))
     )

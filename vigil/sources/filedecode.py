@@ -135,13 +135,18 @@ def _text_of(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
 
 
-def _first_sheet_path(z: zipfile.ZipFile) -> tuple[str, bool]:
+def _sheet_path(z: zipfile.ZipFile, name: str | None = None) -> tuple[str, bool]:
+    """Path of the named sheet (the first sheet without a name) and whether
+    the workbook uses the 1904 date system."""
     wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
     pr = wb.find("m:workbookPr", NS)
     date1904 = pr is not None and pr.get("date1904", "false").lower() in ("1", "true")
-    sheet = wb.find("m:sheets/m:sheet", NS)
-    if sheet is None:
+    sheets = wb.findall("m:sheets/m:sheet", NS)
+    if name is not None:
+        sheets = [s for s in sheets if s.get("name") == name]
+    if not sheets:
         raise Rejected("unreadable")
+    sheet = sheets[0]
     rid = sheet.get(f"{{{REL_NS}}}id")
     rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     for rel in rels.iter(f"{{{PKG_REL_NS}}}Relationship"):
@@ -169,8 +174,8 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def read_xlsx_table(content: bytes) -> list[list]:
-    """Cell values of a workbook's first sheet, row by row.
+def read_xlsx_table(content: bytes, sheet: str | None = None) -> list[list]:
+    """Cell values of a workbook's first sheet (or the named one), row by row.
 
     Text cells give ``str``, number cells ``float``, date-formatted numbers
     and ISO date cells :class:`DateCell`, booleans ``bool``; missing cells
@@ -178,13 +183,13 @@ def read_xlsx_table(content: bytes) -> list[list]:
     """
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
-        sheet_path, date1904 = _first_sheet_path(z)
+        sheet_path, date1904 = _sheet_path(z, sheet)
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text_of(si) for si in sst.iterfind("m:si", NS)]
         date_styles = _date_styles(z)
-        sheet = ElementTree.fromstring(z.read(sheet_path))
+        root = ElementTree.fromstring(z.read(sheet_path))
     except Rejected:
         raise
     except Exception as e:
@@ -192,7 +197,7 @@ def read_xlsx_table(content: bytes) -> list[list]:
 
     rows = []
     try:
-        for row in sheet.iterfind("m:sheetData/m:row", NS):
+        for row in root.iterfind("m:sheetData/m:row", NS):
             cells = {}
             pos = 0
             for c in row.iterfind("m:c", NS):
@@ -265,9 +270,12 @@ def file_kind(name: str) -> str | None:
     return None
 
 
-def decode_file(name: str, content: bytes) -> tuple[str, str | None, list[dict]]:
+def decode_file(name: str, content: bytes, sheet: str | None = None) -> tuple[str, str | None, list[dict]]:
     """``(kind, reason, rows)`` for one file; ``reason`` is None when accepted.
 
+    Workbooks are read from their first sheet, or from ``sheet`` when named
+    (a workbook without that sheet is unreadable).
+
     Each row maps ``check_id, check_date, employee_name, shift, factory,
     department, camera, violation_type`` to its value.
     """
@@ -275,7 +283,7 @@ def decode_file(name: str, content: bytes) -> tuple[str, str | None, list[dict]]
     if kind is None:
         return "other", "unsupported_suffix", []
     try:
-        table = read_csv_table(content) if kind == "csv" else read_xlsx_table(content)
+        table = read_csv_table(content) if kind == "csv" else read_xlsx_table(content, sheet)
         header = [_as_text(h) for h in table[0]]
         if any(h not in header for h in REQUIRED_HEADER):
             raise Rejected("missing_columns")

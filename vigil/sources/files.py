@@ -60,25 +60,26 @@ def read_checks_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return typed.where(F.col("check_date").isNotNull() | F.col("_no_date")).select(*UPLOAD_ROW_COLUMNS)
 
 
-def read_checks_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Typed check rows from the first sheet of every ``.xlsx`` workbook under
-    ``path``; workbooks that fail a test give no rows (see
-    :func:`vigil.sources.uploads.file_audit` for the reasons)."""
+def read_checks_workbooks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
+    """Typed check rows from the first sheet (or the sheet named ``sheet``) of
+    every ``.xlsx`` workbook under ``path``; workbooks that fail a test give no
+    rows (see :func:`vigil.sources.uploads.file_audit` for the reasons)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
     uploads = files.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
-    return accepted_rows(decode_uploads(uploads))
+    return accepted_rows(decode_uploads(uploads, sheet))
 
 
-def load_checks(spark: SparkSession, path: str) -> DataFrame:
+def load_checks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
     """The check log at ``path``, by case-sensitive suffix.
 
     ``.parquet`` gives the landed log as stored; ``.csv`` and ``.xlsx`` give
-    typed rows from check exports.  Any other suffix raises ``ValueError``.
+    typed rows from check exports (workbooks from their first sheet, or from
+    ``sheet``).  Any other suffix raises ``ValueError``.
     """
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     if path.endswith(".csv"):
         return read_checks_csv_files(spark, path)
     if path.endswith(".xlsx"):
-        return read_checks_workbooks(spark, path)
+        return read_checks_workbooks(spark, path, sheet)
     raise ValueError(f"unsupported file type: {path}")

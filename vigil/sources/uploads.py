@@ -15,6 +15,7 @@ Output is yielded in slices of at most :data:`OUTPUT_ROWS` rows.
 
 from __future__ import annotations
 
+import functools
 import sys
 from collections.abc import Iterator
 
@@ -71,11 +72,11 @@ def _frame(buf: list[dict]) -> pd.DataFrame:
     return pd.DataFrame(cols)
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decode_batches(batches: Iterator[pd.DataFrame], sheet: str | None = None) -> Iterator[pd.DataFrame]:
     buf: list[dict] = []
     for batch in batches:
         for file_id, name, content in zip(batch["file_id"], batch["file_name"], batch["content"]):
-            kind, reason, rows = decode_file(name, bytes(content))
+            kind, reason, rows = decode_file(name, bytes(content), sheet)
             head = {
                 "file_id": file_id,
                 "file_name": name,
@@ -95,10 +96,13 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _frame(buf)
 
 
-def decode_uploads(uploads: DataFrame) -> DataFrame:
-    """Decode every uploaded file; see the module docstring for the layout."""
+def decode_uploads(uploads: DataFrame, sheet: str | None = None) -> DataFrame:
+    """Decode every uploaded file; see the module docstring for the layout.
+
+    Workbooks are read from their first sheet, or from ``sheet`` when named.
+    """
     files = spread_over_cores(uploads.select("file_id", "file_name", "content"))
-    return files.mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return files.mapInPandas(functools.partial(_decode_batches, sheet=sheet), DECODED_SCHEMA)
 
 
 def file_audit(decoded: DataFrame) -> DataFrame:
