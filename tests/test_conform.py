@@ -34,3 +34,11 @@ def test_recommended_settings_scale_partitions():
     big = recommended_settings(100 * 1024**4, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 819200
+
+
+def test_extra_columns_kept_on_request(spark):
+    from pyspark.sql import functions as F
+
+    df = edge_log(spark).withColumn("Notes", F.lit("made-up note"))
+    assert "Notes" not in conform_check_log(df).columns
+    assert conform_check_log(df, keep_extra=True).columns[-1] == "Notes"

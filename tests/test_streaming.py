@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from edge import EDGE_ROWS, edge_log
 from vigil.streaming.refresh import check_stream, daily_measures, overall_measures, read_upserted, start_refresh
 
@@ -50,3 +52,26 @@ def test_overall_totals_stream(spark, tmp_path):
     run(spark, landing, table, ck, overall_measures, schema)
     got = read_upserted(spark, table, [], overall_measures(edge_log(spark)).schema).first()
     assert (got["total_checks"], got["compliant_checks"], got["typed_violations"]) == (25, 16, 8)
+
+
+def test_snapshots_bound_reads_and_keep_results(spark, tmp_path):
+    from vigil.streaming.refresh import compact_upserted, snapshot_folder
+
+    landing, table, ck = (str(tmp_path / p) for p in ("landing", "table", "checkpoint"))
+    keys = ["check_date", "factory", "department"]
+    schema = edge_log(spark).schema
+
+    def measures(s):
+        return daily_measures(s, ["factory", "department"])
+
+    out_schema = measures(edge_log(spark)).schema
+    for part in (EDGE_ROWS[:8], EDGE_ROWS[8:16], EDGE_ROWS[16:]):
+        edge_log(spark, part).write.mode("append").parquet(landing)
+        q = start_refresh(spark, check_stream(spark, landing, schema), measures, table, ck, keys=keys, compact_every=2)
+        q.awaitTermination()
+    assert os.path.isdir(os.path.join(snapshot_folder(table), "upto=1"))
+    compact_upserted(spark, table, keys, out_schema, upto=2)
+    final = read_upserted(spark, table, keys, out_schema)
+    assert rows_of(final, keys) == rows_of(daily_measures(edge_log(spark), ["factory", "department"]), keys)
+    as_of_first = read_upserted(spark, table, keys, out_schema, upto=0)
+    assert rows_of(as_of_first, keys) == rows_of(daily_measures(edge_log(spark, EDGE_ROWS[:8]), ["factory", "department"]), keys)

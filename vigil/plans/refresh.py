@@ -26,6 +26,10 @@ from vigil.streaming.refresh import (
 )
 
 
+# Micro-batches between snapshots of a daily table.
+COMPACT_EVERY = 16
+
+
 def _run(spark: SparkSession, data_dir: str, job: str, measures, keys, rocksdb: bool = False) -> DataFrame:
     log = read_check_log(spark, data_dir)
     folder = job_folder(spark, job, table_path(data_dir, "ppe_checks"))
@@ -33,7 +37,7 @@ def _run(spark: SparkSession, data_dir: str, job: str, measures, keys, rocksdb:
     if rocksdb:
         use_rocksdb_state(spark)
     source = check_stream(spark, data_dir, log.schema, pattern="ppe_checks.parquet")
-    query = start_refresh(spark, source, measures, table, checkpoint)
+    query = start_refresh(spark, source, measures, table, checkpoint, keys=keys, compact_every=COMPACT_EVERY)
     query.awaitTermination()
     schema = measures(log).schema
     return read_upserted(spark, table, keys, schema)

@@ -44,18 +44,19 @@ def with_check_date(df: DataFrame) -> DataFrame:
     return df.withColumn("check_date", check_date())
 
 
-def conform_check_log(df: DataFrame) -> DataFrame:
+def conform_check_log(df: DataFrame, keep_extra: bool = False) -> DataFrame:
     """The typed analytics log: every landed row, with its check date.
 
     Checks the seven required columns first and raises ``ValueError`` when a
     column is missing, so nothing is written from a malformed log.  Values are
-    copied unchanged: no trimming, case change or deduplication.
+    copied unchanged: no trimming, case change or deduplication.  Columns
+    outside the log layout are dropped, or kept after it with ``keep_extra``.
     """
     require_columns(df)
     cols = [c for c in LOG_COLUMNS if c in df.columns and c != "check_ts"]
-    out = df.select(*[c for c in cols if c == "check_id"], check_date().alias("check_date"),
-                    *[c for c in cols if c != "check_id"])
-    return out
+    extra = [c for c in df.columns if c not in LOG_COLUMNS] if keep_extra else []
+    return df.select(*[c for c in cols if c == "check_id"], check_date().alias("check_date"),
+                     *[c for c in cols if c != "check_id"], *extra)
 
 
 def with_month(df: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ whole log:
 The daily table is merge-on-read: every micro-batch writes its changed rows
 as partition ``batch=<id>`` (replacing that partition if the batch is
 replayed after a failure, so replays are idempotent), and readers take, per
-key, the row of the highest batch.  See :func:`read_upserted`.
+key, the row of the highest batch.  Every few batches the current rows are
+written as a snapshot, and readers then read the latest snapshot plus the
+change partitions after it.  See :func:`read_upserted`.
 """
 
 from __future__ import annotations
@@ -72,29 +74,72 @@ def overall_measures(checks: DataFrame) -> DataFrame:
     )
 
 
-def upsert_writer(table: str):
-    """``foreachBatch`` function that upserts a batch's rows as ``batch=<id>``."""
+def snapshot_folder(table: str) -> str:
+    """Folder of a merge-on-read table's compacted snapshots."""
+    return table.rstrip("/") + "_snapshots"
+
+
+def upsert_writer(table: str, keys: Sequence[str] | None = None, compact_every: int = 0):
+    """``foreachBatch`` function that upserts a batch's rows as ``batch=<id>``.
+
+    With ``compact_every`` and the table's ``keys``, every that many batches
+    the current rows are also written as a snapshot (see
+    :func:`compact_upserted`), so readers skip older change partitions.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
+        if compact_every and keys is not None and (batch_id + 1) % compact_every == 0:
+            compact_upserted(batch.sparkSession, table, keys, batch.schema, upto=batch_id)
 
     return write
 
 
-def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Current rows of a merge-on-read table: per key, the latest batch's row."""
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        changes = spark.read.parquet(table)
+        return spark.read.parquet(path)
     except AnalysisException:
+        return None
+
+
+def read_upserted(
+    spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType, upto: int | None = None
+) -> DataFrame:
+    """Current rows of a merge-on-read table: per key, the latest batch's row.
+
+    Reads the latest snapshot (if any) and only the change partitions written
+    after it; ``upto`` reads the table as of that batch.
+    """
+    changes = _read(spark, table)
+    if changes is None:
         return spark.createDataFrame([], schema)
+    changes = changes.withColumn("batch", F.col("batch").cast("bigint"))
+    snaps = _read(spark, snapshot_folder(table))
+    if snaps is not None:
+        snaps = snaps.withColumn("upto", F.col("upto").cast("bigint"))
+        if upto is not None:
+            snaps = snaps.where(F.col("upto") <= upto)
+        last = snaps.agg(F.max("upto")).first()[0]
+        if last is not None:
+            snap = snaps.where(F.col("upto") == last).drop("upto").withColumn("batch", F.lit(last).cast("bigint"))
+            changes = changes.where(F.col("batch") > last).unionByName(snap)
+    if upto is not None:
+        changes = changes.where(F.col("batch") <= upto)
     values = [c for c in changes.columns if c not in (*keys, "batch")]
-    if not keys:
-        latest = changes.agg(F.max_by(F.struct(*values), F.col("batch")).alias("row"))
-    else:
-        latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("row"))
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("row"))
     return latest.select(*keys, "row.*")
 
 
+def compact_upserted(spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType, upto: int) -> None:
+    """Write the table's rows as of batch ``upto`` as snapshot ``upto=<id>``.
+
+    Rewriting the same snapshot after a replayed batch gives the same rows,
+    so compaction is idempotent.
+    """
+    current = read_upserted(spark, table, keys, schema, upto=upto)
+    current.write.mode("overwrite").parquet(os.path.join(snapshot_folder(table), f"upto={upto}"))
+
+
 def start_refresh(
     spark: SparkSession,
     source: DataFrame,
@@ -103,18 +148,21 @@ def start_refresh(
     checkpoint: str,
     output_mode: str = "update",
     available_now: bool = True,
+    keys: Sequence[str] | None = None,
+    compact_every: int = 0,
 ):
     """Start the refresh query; returns the ``StreamingQuery``.
 
     ``source`` is a streaming frame of check rows and ``measures`` turns it
     into the aggregate to maintain.  With ``available_now`` the query
     processes everything that has arrived and stops, which suits scheduled
-    runs; otherwise it keeps running.
+    runs; otherwise it keeps running.  ``keys`` and ``compact_every`` enable
+    periodic snapshots of the upserted table.
     """
     writer = (
         measures(source)
         .writeStream.outputMode(output_mode)
-        .foreachBatch(upsert_writer(table))
+        .foreachBatch(upsert_writer(table, keys, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
