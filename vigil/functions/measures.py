@@ -29,15 +29,41 @@ def is_compliant(col: str = "violation_type") -> Column:
     return F.col(col).eqNullSafe(F.lit(COMPLIANT))
 
 
-def measure_aggs(*names: str) -> list[Column]:
-    """Aggregate expressions for the named measures (default: all four)."""
+MEASURES = ("n", "nt", "c", "ce")
+
+
+def is_cube(df: DataFrame) -> bool:
+    """Whether ``df`` is a measure cube (see :mod:`vigil.operators.cube`)
+    rather than check rows: it carries the measures and no time stamp."""
+    return set(MEASURES) <= set(df.columns) and "check_ts" not in df.columns
+
+
+def measure_aggs(*names: str, cube: bool = False) -> list[Column]:
+    """Aggregate expressions for the named measures (default: all four).
+
+    Over check rows the measures are counted; over a measure cube
+    (``cube=True``) the cube's measures are summed, which gives the same
+    numbers because every measure is additive.
+    """
+    if cube:
+        return [F.sum(name).alias(name) for name in (names or MEASURES)]
     exprs = {
         "n": F.count(F.lit(1)).alias("n"),
         "nt": F.count("violation_type").alias("nt"),
         "c": F.count_if(is_compliant()).alias("c"),
         "ce": F.count_if(is_compliant() & F.col("employee_name").isNotNull()).alias("ce"),
     }
-    return [exprs[name] for name in (names or ("n", "nt", "c", "ce"))]
+    return [exprs[name] for name in (names or MEASURES)]
+
+
+def measures_of(df: DataFrame, *names: str) -> list[Column]:
+    """:func:`measure_aggs` suited to ``df``, check rows or a measure cube."""
+    return measure_aggs(*names, cube=is_cube(df))
+
+
+def row_count(df: DataFrame) -> Column:
+    """Number of checks behind the rows of ``df`` (rows, or the cube's ``n``)."""
+    return F.sum("n") if is_cube(df) else F.count(F.lit(1))
 
 
 def pct(part: Column, whole: Column) -> Column:

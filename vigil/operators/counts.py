@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.measures import measure_aggs, outcome_mode, per_mode
+from vigil.functions.measures import measures_of, outcome_mode, per_mode, row_count
 from vigil.schema import MODES, NAMED_OUTCOMES
 
 
@@ -42,7 +42,7 @@ def relevant_totals(
     null outcomes.  ``compliant`` picks ``'all'`` compliant rows or only
     ``'identified'`` ones, which have an employee name.
     """
-    g = drop_null_keys(df, keys).groupBy(*keys).agg(*measure_aggs())
+    g = drop_null_keys(df, keys).groupBy(*keys).agg(*measures_of(df))
     n, nt, c, ce = F.col("n"), F.col("nt"), F.col("c"), F.col("ce")
     v_total = {"typed": nt - c, "all": n - c}[violations]
     c_total = {"all": c, "identified": ce}[compliant]
@@ -63,7 +63,7 @@ def outcome_breakdown(df: DataFrame, keys: Sequence[str], modes: Sequence[str] =
     as written, and each label belongs to one mode.
     """
     cols = [*keys, "violation_type"]
-    g = drop_null_keys(df, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("count"))
+    g = drop_null_keys(df, cols).groupBy(*cols).agg(row_count(df).alias("count"))
     out = g.select(outcome_mode().alias("mode"), *cols, "count")
     if tuple(modes) != MODES:
         out = out.where(F.col("mode").isin(list(modes)))
@@ -92,7 +92,7 @@ def shift_totals(df: DataFrame, shifts: Sequence[str] = ("Morning", "Evening"))
     named ones.  Rows without a factory are lost, as in the gauges.
     """
     base = drop_null_keys(df, ["factory", "shift"])
-    g = base.groupBy("shift").agg(*measure_aggs("nt", "c"))
+    g = base.groupBy("shift").agg(*measures_of(df, "nt", "c"))
     g = g.select("shift", (F.col("nt") - F.col("c")).alias("v"), F.col("c"))
     aggs = []
     for i, s in enumerate(shifts):
@@ -231,7 +231,7 @@ def count_by(df: DataFrame, keys: Sequence[str], counted: str | None = None) ->
     With ``counted`` only rows where that column is non-null are counted, so
     a group can show 0.
     """
-    measure = F.count(F.col(counted)) if counted else F.count(F.lit(1))
+    measure = F.count(F.col(counted)) if counted else row_count(df)
     return drop_null_keys(df, keys).groupBy(*keys).agg(measure.alias("count"))
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.calendar import check_date, month_start, month_text, next_month_text
-from vigil.functions.measures import measure_aggs, pct_or_zero, per_mode
+from vigil.functions.measures import measures_of, pct_or_zero, per_mode
 from vigil.functions.smoothing import damped_trend_fit, linear_fit
 from vigil.operators.counts import drop_null_keys
 from vigil.schema import MODES
@@ -36,7 +36,7 @@ from vigil.schema import MODES
 def monthly_measures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``{*by, month, n, c}`` with ``month`` the first day of the month."""
     month = month_start(F.col("check_date") if "check_date" in df.columns else check_date())
-    return drop_null_keys(df, by).groupBy(*by, month.alias("month")).agg(*measure_aggs("n", "c"))
+    return drop_null_keys(df, by).groupBy(*by, month.alias("month")).agg(*measures_of(df, "n", "c"))
 
 
 def monthly_series(df: DataFrame, by: Sequence[str] = (), modes: Sequence[str] = MODES) -> DataFrame:

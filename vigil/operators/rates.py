@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.calendar import check_date, month_start, month_text
-from vigil.functions.measures import measure_aggs, pct, pct_or_zero, per_mode, rate_columns
+from vigil.functions.measures import measures_of, pct, pct_or_zero, per_mode, rate_columns, row_count
 from vigil.functions.zones import mode_zone
 from vigil.operators.counts import drop_null_keys
 from vigil.schema import COMPLIANCE, MODES, OVERALL_TARGETS, RISK_THRESHOLD, UNIT_TARGETS, VIOLATION
@@ -26,7 +26,7 @@ def rate_by(df: DataFrame, keys: Sequence[str], modes: Sequence[str] = MODES) ->
     Relevant checks are the non-compliant ones (null outcomes included) for
     ``'violation'`` and the compliant ones for ``'compliance'``.
     """
-    g = drop_null_keys(df, keys).groupBy(*keys).agg(*measure_aggs("n", "c"))
+    g = drop_null_keys(df, keys).groupBy(*keys).agg(*measures_of(df, "n", "c"))
     viol, comp = rate_columns(F.col("n"), F.col("c"))
     return per_mode(g, keys, viol, comp, modes)
 
@@ -98,7 +98,7 @@ def unit_targets(df: DataFrame, targets=UNIT_TARGETS, as_written: bool = False)
     """
     if as_written:
         g = drop_null_keys(df, ["factory", "department"]).groupBy("factory", "department").agg(
-            *measure_aggs("n", "nt", "c")
+            *measures_of(df, "n", "nt", "c")
         )
         n, nt, c = F.col("n"), F.col("nt"), F.col("c")
         r = per_mode(
@@ -121,7 +121,7 @@ def overall_target(df: DataFrame, targets=OVERALL_TARGETS) -> DataFrame:
     Violations are counted only with a named outcome, over all checks; a mode
     without relevant checks has no row (nothing to compare).
     """
-    g = df.agg(*measure_aggs("n", "nt", "c"))
+    g = df.agg(*measures_of(df, "n", "nt", "c"))
     n, nt, c = F.col("n"), F.col("nt"), F.col("c")
     out = per_mode(
         g,
@@ -141,7 +141,7 @@ def risk_summary(df: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
     Compliance is at risk below the threshold, violation at or above it.
     Both rates are 0 on an empty input.
     """
-    g = df.agg(*measure_aggs("n", "c"))
+    g = df.agg(*measures_of(df, "n", "c"))
     n, c = F.col("n"), F.col("c")
     comp = pct_or_zero(c, n)
     viol = pct_or_zero(n - c, n)
@@ -161,7 +161,7 @@ def department_outcome_mix(df: DataFrame) -> DataFrame:
     department's row; the department rows carry a map of their own counts.
     """
     base = drop_null_keys(df, ["department", "violation_type"])
-    pairs = base.groupBy("department", "violation_type").agg(F.count(F.lit(1)).alias("k"))
+    pairs = base.groupBy("department", "violation_type").agg(row_count(df).alias("k"))
     per_dept = pairs.groupBy("department").agg(
         F.map_from_entries(F.collect_list(F.struct("violation_type", "k"))).alias("counts"),
         F.sum("k").alias("total"),
@@ -188,7 +188,7 @@ def low_performing_departments(
     ``100 - fraction`` without the factor 100, which lists every department.
     """
     base = drop_null_keys(df, ["department", "violation_type"])
-    g = base.groupBy("department").agg(*measure_aggs("n", "c"))
+    g = base.groupBy("department").agg(*measures_of(df, "n", "c"))
     frac = F.col("c").cast("double") / F.col("n")
     comp = frac * F.lit(100.0)
     viol = (F.lit(100.0) - frac) if as_written else (F.lit(100.0) - comp)
@@ -205,7 +205,7 @@ def department_shift_heatmap(df: DataFrame) -> DataFrame:
     The grid axes are one row per mode, joined on the mode.
     """
     base = drop_null_keys(df, ["department", "shift"])
-    g = base.groupBy("department", "shift").agg(*measure_aggs("nt", "c"))
+    g = base.groupBy("department", "shift").agg(*measures_of(df, "nt", "c"))
     cells = per_mode(g, ["department", "shift"], {"total": F.col("nt") - F.col("c")}, {"total": F.col("c")})
     cells = cells.where(F.col("total") > 0)
     rows = cells.groupBy("mode", "department").agg(
@@ -244,7 +244,7 @@ def growth_vs_baseline(df: DataFrame, previous_rate: float = 5.0) -> DataFrame:
     ``'Current'`` at the current rate with its gain over the baseline.  No
     rows for an empty input.
     """
-    g = df.agg(*measure_aggs("n", "c"))
+    g = df.agg(*measures_of(df, "n", "c"))
     n, c = F.col("n"), F.col("c")
     base = F.lit(float(previous_rate))
     rows = []

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.zones import mode_zone
 from vigil.operators import counts, filters, forecast, rates
+from vigil.operators.cube import EMPLOYEE_LABELS, UNIT_LABELS, check_cube
 from vigil.operators.views import view_filters
 from vigil.schema import COMPLIANCE, UNIT_TARGETS, VIOLATION
 from vigil.session import job_folder
@@ -71,25 +72,28 @@ def unit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def page_tables(log: DataFrame, flt: filters.Filters) -> dict[str, DataFrame]:
+def page_tables(log: DataFrame, flt: filters.Filters, cubes: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Every dashboard page's result tables for one filter set, both modes.
 
     Tables of the filtered rows honour the filter set; the preview, the
     combined trends, the zones and the overall target use the whole log, as
-    the dashboard does.
+    the dashboard does.  Aggregates are taken from the measure cubes of
+    :func:`page_cubes` (computed lazily when ``cubes`` is not given); only the
+    previews read check rows.
     """
-    kept = with_check_date(filters.apply_filters(log, flt))
-    whole = log
-    whole_dated = with_check_date(dated(log))
+    c = cubes or page_cubes(log, flt)
+    kept, whole = c["kept_units"], c["whole_units"]
+    whole_dated = whole.where(F.col("check_date").isNotNull())
+    kept_emp, whole_emp = c["kept_employees"], c["whole_employees"]
     return {
         "overview/kpi_summary": forecast.kpi_summary(kept),
         "overview/counts_by_factory_shift": counts.counts_by_factory_shift(kept),
         "overview/factory_totals": counts.factory_totals(kept),
         "overview/shift_totals": counts.shift_totals(kept),
-        "overview/first_rows": filters.first_rows(whole),
-        "overview/last_rows": filters.last_rows(whole),
-        "employee/counts_by_employee": counts.counts_by_employee(kept),
-        "employee/counts_by_employee_type": counts.counts_by_employee_type(kept),
+        "overview/first_rows": filters.first_rows(log),
+        "overview/last_rows": filters.last_rows(log),
+        "employee/counts_by_employee": counts.counts_by_employee(kept_emp),
+        "employee/counts_by_employee_type": counts.counts_by_employee_type(kept_emp),
         "unit/counts_by_factory": counts.counts_by_factory(kept),
         "unit/counts_by_department": counts.counts_by_department(kept),
         "unit/counts_by_type": counts.counts_by_type(kept),
@@ -102,7 +106,7 @@ def page_tables(log: DataFrame, flt: filters.Filters) -> dict[str, DataFrame]:
         "combined/counts_by_unit": counts.counts_by_unit(kept),
         "combined/counts_by_department_shift": counts.counts_by_department_shift(whole),
         "combined/factory_trend": counts.factory_trend(whole_dated),
-        "combined/employee_trend": counts.employee_trend(whole_dated),
+        "combined/employee_trend": counts.employee_trend(whole_emp.where(F.col("check_date").isNotNull())),
         "critical_zone/unit_rate": rates.unit_rate(whole),
         "critical_zone/critical_zones": rates.critical_zones(whole),
         "targets/unit_targets": rates.unit_targets(kept),
@@ -125,13 +129,78 @@ def page_tables(log: DataFrame, flt: filters.Filters) -> dict[str, DataFrame]:
     }
 
 
+# Filtered cubes and the whole-log cubes they can be narrowed from.
+KEPT_CUBES = (("kept_units", "whole_units", UNIT_LABELS), ("kept_employees", "whole_employees", EMPLOYEE_LABELS))
+
+
+def cube_covers(flt: filters.Filters, labels) -> bool:
+    """Whether every list of the filter set restricts one of the cube's labels."""
+    return all(col in labels for col, values in flt.lists().items() if values)
+
+
+def narrow_cube(cube: DataFrame, flt: filters.Filters, labels) -> DataFrame | None:
+    """The part of a whole-log cube a filter set keeps, or None when the
+    filter set restricts a column the cube does not carry."""
+    if not cube_covers(flt, labels):
+        return None
+    lists = {col: values for col, values in flt.lists().items() if values}
+    day = F.col("check_date")
+    out = cube.where(day.isNotNull())
+    if flt.start is not None and flt.end is not None and flt.start > flt.end:
+        return out.where(F.lit(False))
+    if flt.start is not None:
+        out = out.where(day >= F.lit(flt.start))
+    if flt.end is not None:
+        out = out.where(day <= F.lit(flt.end))
+    for col, values in lists.items():
+        out = out.where(filters.in_list(F.col(col), values))
+    return out
+
+
+def page_cubes(log: DataFrame, flt: filters.Filters, folder: str | None = None) -> dict[str, DataFrame]:
+    """The four measure cubes behind the page tables: units and employees, of
+    the filtered rows and of the whole log (null dates included).
+
+    The whole-log cubes take one scan each; a filtered cube is narrowed from
+    its whole-log cube when every list of the filter set is one of the cube's
+    labels, and scanned from the filtered rows otherwise.  With ``folder`` the
+    scanned cubes are written there (concurrently) and read back.
+    """
+    scanned = {"whole_units": check_cube(log, UNIT_LABELS), "whole_employees": check_cube(log, EMPLOYEE_LABELS)}
+    for kept, _, labels in KEPT_CUBES:
+        if not cube_covers(flt, labels):
+            scanned[kept] = check_cube(filters.apply_filters(log, flt), labels)
+    cubes = write_cubes(log.sparkSession, scanned, folder) if folder else scanned
+    for kept, whole, labels in KEPT_CUBES:
+        if kept not in cubes:
+            cubes[kept] = narrow_cube(cubes[whole], flt, labels)
+    return cubes
+
+
+def write_cubes(spark: SparkSession, cubes: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each cube under ``folder/_cubes`` (concurrently) and return them
+    read back, so the page tables start from the stored cubes, not the log."""
+
+    def write(item):
+        name, cube = item
+        path = os.path.join(folder, "_cubes", name)
+        cube.write.mode("overwrite").parquet(path)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=len(cubes)) as pool:
+        paths = dict(pool.map(write, cubes.items()))
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
 def publish_pages(log: DataFrame, flt: filters.Filters, folder: str, parallel: int = 8) -> list[tuple[str, str]]:
     """Write each page table to ``folder/<page>/<table>``; return (name, path) pairs.
 
-    The tables are independent jobs; up to ``parallel`` of them are submitted
-    at once from a thread pool so the scheduler can overlap their stages.
+    The log is scanned into four measure cubes, written first; the tables
+    are then independent small jobs over the cubes, up to ``parallel`` of them
+    submitted at once from a thread pool so the scheduler can overlap them.
     """
-    tables = page_tables(log, flt)
+    cubes = page_cubes(log, flt, folder)
+    tables = page_tables(log, flt, cubes)
 
     def write(item):
         name, df = item
