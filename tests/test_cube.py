@@ -58,7 +58,7 @@ def test_published_tables_read_back(spark, tmp_path):
     log = edge_log(spark)
     flt = Filters(shifts=("Morning",))
     written = dict(publish_pages(log, flt, str(tmp_path / "pages"), parallel=4))
-    assert len(written) == 40
+    assert len(written) == 41
     zones = spark.read.parquet(written["critical_zone/critical_zones"])
     assert normalise(map(tuple, zones.collect())) == normalise(map(tuple, rates.critical_zones(log).collect()))
     kpi = spark.read.parquet(written["overview/kpi_summary"]).where("mode = 'violation'").first()

@@ -169,3 +169,8 @@ def test_empty_input_gives_zeros_not_errors(spark):
 def test_unit_target_as_written_divides_by_named_outcomes(log):
     t = rates.unit_targets(log, as_written=True).where("mode = 'violation' AND factory = '3' AND department = '3'").first()
     assert t["actual_rate"] == 150.0
+
+
+def test_forecast_table_has_current_and_predicted_rows(log):
+    got = {r["period"]: r["rate_text"] for r in forecast.forecast_table(log).where("mode = 'violation'").collect()}
+    assert got == {"Current": "36.00%", "Predicted": "10.21%"}

@@ -76,6 +76,11 @@ def pct_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(pct(part, whole), F.lit(0.0))
 
 
+def percent_text(rate: Column) -> Column:
+    """A rate as display text with two decimals and a percent sign (``'36.00%'``)."""
+    return F.format_string("%.2f%%", rate)
+
+
 def per_mode(
     df: DataFrame,
     keys: Sequence[str],

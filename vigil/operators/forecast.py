@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.calendar import check_date, month_start, month_text, next_month_text
-from vigil.functions.measures import measures_of, pct_or_zero, per_mode
+from vigil.functions.measures import measures_of, pct_or_zero, per_mode, percent_text
 from vigil.functions.smoothing import damped_trend_fit, linear_fit
 from vigil.operators.counts import drop_null_keys
 from vigil.schema import MODES
@@ -216,3 +216,15 @@ def kpi_summary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "total_checks",
         "relevant_checks",
     )
+
+
+def forecast_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``{mode, *by, period, rate, rate_text}``: the current rate and the
+    predicted rate as two rows per series, for the comparison table."""
+    d = forecast_delta(df, by)
+    rows = F.array(
+        F.struct(F.lit("Current").alias("period"), F.col("current_rate").alias("rate")),
+        F.struct(F.lit("Predicted").alias("period"), F.col("prediction").alias("rate")),
+    )
+    out = d.select("mode", *by, F.inline(rows))
+    return out.withColumn("rate_text", percent_text(F.col("rate")))

@@ -118,6 +118,7 @@ def page_tables(log: DataFrame, flt: filters.Filters, cubes: dict[str, DataFrame
         "predictive/next_month_prediction": forecast.next_month_prediction(kept),
         "predictive/forecast_series": forecast.forecast_series(kept),
         "predictive/forecast_delta": forecast.forecast_delta(kept),
+        "predictive/forecast_table": forecast.forecast_table(kept),
         "growth/monthly_growth": rates.monthly_growth(kept),
         "growth/growth_vs_baseline": rates.growth_vs_baseline(kept),
         "risk_radar/risk_summary": rates.risk_summary(kept),
