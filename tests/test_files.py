@@ -69,3 +69,14 @@ def test_key_order_sorts_numeric_labels_by_value(spark):
     df = spark.createDataFrame([("10", 1), ("2", 5), ("1", 5), ("x", 2)], "factory string, count long")
     assert [r["factory"] for r in key_order(df, "factory").collect()] == ["1", "2", "10", "x"]
     assert [r["factory"] for r in frequency_order(df, "count", ["factory"]).collect()] == ["1", "2", "x", "10"]
+
+
+def test_csv_file_with_a_bad_date_gives_no_rows(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    good = [HEADER] + [list(r) for r in EDGE_ROWS]
+    bad = [HEADER, [1, "2023-02-30", "Ada", "Morning", "1", "1", "C1", "Compliant"],
+           [2, "2023-02-01", "Ben", "Morning", "1", "1", "C1", "Compliant"]]
+    (folder / "good.csv").write_bytes(csv_bytes(good))
+    (folder / "bad.csv").write_bytes(csv_bytes(bad))
+    assert rows(load_checks(spark, str(folder / "*.csv"))) == expected()

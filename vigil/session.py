@@ -41,7 +41,8 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     The same job over the same input reuses its folder, so a rerun resumes
     (streams) or replaces (tables) what an earlier run left.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    name = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(name.encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "vigil", LAYOUT_VERSION, job, digest)
 
 

@@ -41,9 +41,11 @@ def read_checks_csv_files(spark: SparkSession, path: str) -> DataFrame:
     Every field is read as text; the null tokens become null, other text is
     kept unchanged; columns are taken by header name; ``check_id`` is null
     when the files have no such column.  ``file_id`` is a 64-bit hash of the
-    file path.  Rows whose non-null ``Date`` is not a valid date are dropped,
-    and a header lacking a required column raises ``ValueError`` before any
-    work is done.  All files under ``path`` must share one header.
+    file path.  A file holding a non-null ``Date`` that is not a valid date
+    gives no rows at all, as an upload would be rejected; the few such file
+    ids are found in the same scan's data and removed with an anti join.  A
+    header lacking a required column raises ``ValueError`` before any work
+    is done.  All files under ``path`` must share one header.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
     missing = [h for h in FILE_HEADER if h not in raw.columns]
@@ -56,8 +58,9 @@ def read_checks_csv_files(spark: SparkSession, path: str) -> DataFrame:
         text_date(date).alias("check_date"),
     ]
     cols += [_null_tokens(F.col(h)).alias(name) for h, name in FILE_HEADER.items() if h != "Date"]
-    typed = raw.select(*cols, date.isNull().alias("_no_date"))
-    return typed.where(F.col("check_date").isNotNull() | F.col("_no_date")).select(*UPLOAD_ROW_COLUMNS)
+    typed = raw.select(*cols, (date.isNotNull() & F.col("check_date").isNull()).alias("_bad_date"))
+    bad_files = typed.where(F.col("_bad_date")).select("file_id").distinct()
+    return typed.join(bad_files, "file_id", "left_anti").select(*UPLOAD_ROW_COLUMNS)
 
 
 def read_checks_workbooks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
