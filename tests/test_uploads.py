@@ -129,3 +129,4 @@ def test_ingest_rerun_loads_no_file_twice(spark, tmp_path):
     assert sorted(r["file_id"] for r in rows.select("file_id").distinct().collect()) == [1, 3]
     assert spark.read.parquet(files_path).count() == 3
     assert os.path.isdir(checks_path)
+    assert not os.listdir(os.path.join(folder, "staging"))  # each run removes its own staging table

@@ -2,10 +2,11 @@
 
 ``read_checks_csv``, ``read_checks_xlsx`` and ``upload_file_audit`` are lazy
 views of the decoded uploads.  ``ingest_upload_files`` is the loading job:
-it decodes only files not processed before, writes the accepted rows of the
-run as one new partition of the typed check log and records every file's
-verdict, so a rerun after a stop loads no file twice and a file is loaded
-whole or not at all.
+it decodes only files not processed before into a staging table, writes the
+accepted rows of the run as one new partition of the typed check log and
+records every file's verdict, so a rerun after a stop loads no file twice and
+a file is loaded whole or not at all.  The run then removes its own staging
+table.
 """
 
 from __future__ import annotations
@@ -71,9 +72,18 @@ def ingest_uploads(spark: SparkSession, uploads: DataFrame, folder: str) -> tupl
     decoded = spark.read.parquet(staged)
     accepted_rows(decoded).write.mode("overwrite").parquet(os.path.join(checks_path, f"run={run}"))
     file_audit(decoded).withColumn("run", F.lit(run)).write.mode("append").parquet(files_path)
+    remove_own_folder(spark, staged)
     return checks_path, files_path
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (the staging table), on any file system
+    Spark can write to."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def ingest_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loading job over ``upload_files`` and return the typed check log."""
     folder = job_folder(spark, "ingest", table_path(data_dir, "upload_files"))
