@@ -69,3 +69,18 @@ def test_repeated_rows_count_twice(spark):
     twice = edge_log(spark, EDGE_ROWS + EDGE_ROWS[:2])
     got = {r["violation_type"]: r["count"] for r in counts_by_type(twice).where("mode = 'violation'").collect()}
     assert got["No Helmet"] == 4
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from vigil.operators.rates import monthly_rate
+
+    log = edge_log(spark, hour=23)
+    flt = Filters(start=dt.date(2023, 12, 1), end=dt.date(2023, 12, 31))
+    before = (ids(apply_filters(log, flt)), sorted(map(tuple, monthly_rate(log).collect())))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        after = (ids(apply_filters(log, flt)), sorted(map(tuple, monthly_rate(log).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after and before[0] == list(range(9, 17))

@@ -60,13 +60,18 @@ def filter_date_range(df: DataFrame, start: dt.date | None = None, end: dt.date
     if start is not None and end is not None and start > end:
         return out.where(F.lit(False))
     if start is not None:
-        out = out.where(ts >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        out = out.where(ts >= midnight(start))
     if end is not None:
-        after = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-        out = out.where(ts < F.lit(after).cast("timestamp_ntz"))
+        out = out.where(ts < midnight(end + dt.timedelta(days=1)))
     return out
 
 
+def midnight(day: dt.date) -> Column:
+    """Time-stamp literal (without zone) of the start of ``day``; built from
+    text, so neither the session's nor the host's time zone shifts it."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def filter_dimensions(df: DataFrame, filters: Filters) -> DataFrame:
     """AND of the non-empty value lists."""
     for col, values in filters.lists().items():
