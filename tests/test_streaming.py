@@ -75,3 +75,24 @@ def test_snapshots_bound_reads_and_keep_results(spark, tmp_path):
     assert rows_of(final, keys) == rows_of(daily_measures(edge_log(spark), ["factory", "department"]), keys)
     as_of_first = read_upserted(spark, table, keys, out_schema, upto=0)
     assert rows_of(as_of_first, keys) == rows_of(daily_measures(edge_log(spark, EDGE_ROWS[:8]), ["factory", "department"]), keys)
+
+
+def test_dashboard_tables_from_the_streamed_table(spark, tmp_path):
+    from compare import normalise
+    from vigil.operators import forecast, rates
+    from vigil.sources.checklog import dated, with_check_date
+    from vigil.streaming.refresh import daily_table_as_cube
+
+    landing, table, ck = (str(tmp_path / p) for p in ("landing", "table", "checkpoint"))
+    keys = ["check_date", "factory", "department"]
+
+    def measures(s):
+        return daily_measures(s, ["factory", "department"])
+
+    edge_log(spark).write.mode("append").parquet(landing)
+    start_refresh(spark, check_stream(spark, landing, edge_log(spark).schema), measures, table, ck).awaitTermination()
+    cube = daily_table_as_cube(read_upserted(spark, table, keys, measures(edge_log(spark)).schema))
+    # The daily table only holds rows with a unit, so compare with those rows.
+    rows = with_check_date(dated(edge_log(spark))).where("factory IS NOT NULL AND department IS NOT NULL")
+    for op in (rates.critical_zones, rates.unit_monthly_rate, forecast.kpi_summary):
+        assert normalise(map(tuple, op(cube).collect())) == normalise(map(tuple, op(rows).collect())), op.__name__

@@ -185,3 +185,21 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+def daily_table_as_cube(daily: DataFrame) -> DataFrame:
+    """A refreshed daily measures table as a measure cube.
+
+    Renames ``n_checks, n_with_outcome, n_compliant,
+    n_compliant_with_employee`` to the cube's ``n, nt, c, ce``, so the count,
+    rate, zone and forecast operators run on the continuously maintained
+    table instead of rescanning the log.  The table leaves out checks without
+    a time stamp or a unit, so results over it describe the checks that have
+    both.
+    """
+    return (
+        daily.withColumnRenamed("n_checks", "n")
+        .withColumnRenamed("n_with_outcome", "nt")
+        .withColumnRenamed("n_compliant", "c")
+        .withColumnRenamed("n_compliant_with_employee", "ce")
+    )
