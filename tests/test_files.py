@@ -75,6 +75,7 @@ def test_csv_file_with_a_bad_date_gives_no_rows(spark, tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
     good = [HEADER] + [list(r) for r in EDGE_ROWS]
+    # A made-up export whose first date does not exist.
     bad = [HEADER, [1, "2023-02-30", "Ada", "Morning", "1", "1", "C1", "Compliant"],
            [2, "2023-02-01", "Ben", "Morning", "1", "1", "C1", "Compliant"]]
     (folder / "good.csv").write_bytes(csv_bytes(good))
