@@ -1,15 +1,9 @@
-"""Lookup of job functions by name across the job modules."""
+"""Lookup of job functions by name."""
 
 from __future__ import annotations
 
-from vigil.plans import dashboard, ingest, publish, refresh, saved_views
-
-MODULES = (dashboard, saved_views, publish, refresh, ingest)
+from vigil.plans.catalog import jobs
 
 
 def job(name: str):
-    for m in MODULES:
-        f = getattr(m, name, None)
-        if callable(f) and getattr(f, "__module__", "") == m.__name__:
-            return f
-    raise KeyError(name)
+    return jobs()[name]
