@@ -64,3 +64,38 @@ def test_published_tables_read_back(spark, tmp_path):
     kpi = spark.read.parquet(written["overview/kpi_summary"]).where("mode = 'violation'").first()
     kept = with_check_date(filters.apply_filters(log, flt))
     assert kpi["total_checks"] == kept.count()
+
+
+# Page table -> registered job with the same result when no filter is set.
+SAME_AS_JOB = {
+    "overview/kpi_summary": "kpi_summary",
+    "overview/counts_by_factory_shift": "counts_by_factory_shift",
+    "overview/factory_totals": "factory_totals",
+    "overview/shift_totals": "shift_totals",
+    "employee/counts_by_employee": "counts_by_employee",
+    "employee/counts_by_employee_type": "counts_by_employee_type",
+    "unit/counts_by_department": "counts_by_department",
+    "time_series/counts_by_date_type": "counts_by_date_type",
+    "camera/counts_by_camera": "counts_by_camera",
+    "combined/counts_by_department_shift": "counts_by_department_shift",
+    "combined/factory_trend": "factory_trend",
+    "combined/employee_trend": "employee_trend",
+    "critical_zone/critical_zones": "critical_zones",
+    "targets/unit_targets": "unit_targets",
+    "targets/overall_target": "overall_target",
+    "time_tracking/daily_rate": "daily_rate",
+    "predictive/forecast_series": "forecast_series",
+    "growth/growth_vs_baseline": "growth_vs_baseline",
+    "risk_radar/department_outcome_mix": "department_outcome_mix",
+    "association/department_shift_heatmap": "department_shift_heatmap",
+}
+
+
+def test_cube_pages_equal_the_jobs_on_real_tables(spark, sf001):
+    from jobs import job
+    from vigil.sources.checklog import read_check_log
+
+    tables = page_tables(read_check_log(spark, sf001), Filters())
+    for page, name in SAME_AS_JOB.items():
+        got = normalise(map(tuple, tables[page].collect()))
+        assert got == normalise(map(tuple, job(name)(spark, sf001).collect())), page
