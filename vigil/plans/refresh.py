@@ -29,6 +29,10 @@ from vigil.streaming.refresh import (
 # Micro-batches between snapshots of a daily table.
 COMPACT_EVERY = 16
 
+# Files per micro-batch: a first run over a large landed log works through it
+# in bounded batches rather than one batch holding the whole log.
+MAX_FILES_PER_BATCH = 1000
+
 
 def _run(spark: SparkSession, data_dir: str, job: str, measures, keys, rocksdb: bool = False) -> DataFrame:
     log = read_check_log(spark, data_dir)
@@ -36,7 +40,7 @@ def _run(spark: SparkSession, data_dir: str, job: str, measures, keys, rocksdb:
     table, checkpoint = os.path.join(folder, "table"), os.path.join(folder, "checkpoint")
     if rocksdb:
         use_rocksdb_state(spark)
-    source = check_stream(spark, data_dir, log.schema, pattern="ppe_checks.parquet")
+    source = check_stream(spark, data_dir, log.schema, pattern="ppe_checks.parquet", max_files=MAX_FILES_PER_BATCH)
     query = start_refresh(spark, source, measures, table, checkpoint, keys=keys, compact_every=COMPACT_EVERY)
     query.awaitTermination()
     schema = measures(log).schema
