@@ -116,17 +116,17 @@ def counts_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counts_by_department_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per department and shift, whole log."""
+    """Typed violations or compliant checks per department and shift, whole log."""
     return counts.counts_by_department_shift(_log(spark, data_dir))
 
 
 def factory_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals per factory."""
+    """Daily typed violations or compliant checks per factory."""
     return counts.factory_trend(_dated(spark, data_dir))
 
 
 def employee_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals per employee."""
+    """Daily typed violations or compliant checks per employee."""
     return counts.employee_trend(_dated(spark, data_dir))
 
 
@@ -210,22 +210,22 @@ def camera_unit_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- rates, zones and targets -----------------------------------------------
 
 def monthly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate per calendar month."""
+    """Violation or compliance rate per calendar month, the series behind the forecast."""
     return rates.monthly_rate(_dated(spark, data_dir))
 
 
 def daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate per day."""
+    """Violation or compliance rate per day."""
     return rates.daily_rate(_dated(spark, data_dir))
 
 
 def shift_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate per shift, factory and department."""
+    """Violation or compliance rate per shift, factory and department."""
     return rates.shift_productivity(_dated(spark, data_dir))
 
 
 def unit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate per unit over the whole log."""
+    """Violation or compliance rate per unit over the whole log."""
     return rates.unit_rate(_log(spark, data_dir))
 
 
@@ -275,12 +275,12 @@ def department_shift_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_monthly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate per unit and month."""
+    """Violation or compliance rate per unit and month."""
     return rates.unit_monthly_rate(_dated(spark, data_dir))
 
 
 def unit_monthly_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone per unit and month."""
+    """Risk zone per unit and month, to follow units between zones."""
     return rates.unit_monthly_zones(_dated(spark, data_dir))
 
 
@@ -307,7 +307,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_month_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's rate per mode."""
+    """Next month's rate per mode: flat, linear or damped-trend by the series."""
     return forecast.next_month_prediction(_dated(spark, data_dir))
 
 
@@ -317,7 +317,7 @@ def next_month_prediction_as_written(spark: SparkSession, data_dir: str) -> Data
 
 
 def forecast_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat-series test per mode."""
+    """Whether the monthly rates are flat, and the current rate as forecast if so."""
     return forecast.forecast_flat(_dated(spark, data_dir))
 
 
@@ -327,7 +327,7 @@ def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_damped_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Damped-trend grid fit per mode."""
+    """Damped-trend grid fit per mode: parameters, error and one-step forecast."""
     return forecast.forecast_damped_trend(_dated(spark, data_dir))
 
 
