@@ -18,9 +18,9 @@ views whose driver list holds the check's value there:
    the date range.
 
 Both parts produce monthly measures per view, from which the headline
-figures and the forecasts follow.  The view index is broadcast when its size,
-counted on the driver, is within :data:`MAX_BROADCAST_ENTRIES`; otherwise
-Spark joins it by shuffle.
+figures and the forecasts follow.  The view index, and the views without
+lists, are broadcast when their size, counted on the driver, is within
+:data:`MAX_BROADCAST_ENTRIES`; otherwise Spark joins them by shuffle.
 """
 
 from __future__ import annotations
@@ -48,7 +48,9 @@ VIEW_LISTS = {
 DAY_MARKER = "__day__"
 
 # Largest view index (one entry per listed driver value) that is broadcast.
-MAX_BROADCAST_ENTRIES = 1_000_000
+# An entry carries its view's lists, a few hundred bytes, so this bounds the
+# broadcast at about 50 MB.
+MAX_BROADCAST_ENTRIES = 100_000
 
 # Order in which a view's restricted lists are tried as its driver: labels
 # with many distinct values (employees, cameras) match few checks each, a
@@ -125,6 +127,7 @@ def view_monthly_measures(checks: DataFrame, views: DataFrame) -> DataFrame:
     index, open_views = _index(views)
     if index.count() <= MAX_BROADCAST_ENTRIES:
         index = F.broadcast(index)
+    small_open = open_views.count() <= MAX_BROADCAST_ENTRIES
     dated = checks.where(F.col("check_ts").isNotNull()).select(*DIMENSIONS, check_date().alias("check_date"))
     dated = spread_over_cores(dated)
 
@@ -156,7 +159,7 @@ def view_monthly_measures(checks: DataFrame, views: DataFrame) -> DataFrame:
     )
     d = F.col("day")
     in_range = (F.col("o_start").isNull() | (d >= F.col("o_start"))) & (F.col("o_end").isNull() | (d <= F.col("o_end")))
-    merged = agg.join(F.broadcast(ov), F.col("is_day") & in_range, "left")
+    merged = agg.join(F.broadcast(ov) if small_open else ov, F.col("is_day") & in_range, "left")
     per_view = merged.select(
         F.when(F.col("is_day"), F.col("o_filter_id")).otherwise(F.col("v_filter_id")).alias("v_filter_id"),
         F.when(F.col("is_day"), F.col("o_mode")).otherwise(F.col("v_mode")).alias("v_mode"),
