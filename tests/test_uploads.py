@@ -130,3 +130,21 @@ def test_ingest_rerun_loads_no_file_twice(spark, tmp_path):
     assert spark.read.parquet(files_path).count() == 3
     assert os.path.isdir(checks_path)
     assert not os.listdir(os.path.join(folder, "staging"))  # each run removes its own staging table
+
+
+def test_styled_empty_workbook_rows_are_blank():
+    import io
+    import zipfile
+
+    data = workbook_bytes({"S": workbook_rows()})
+    # Append a made-up row whose cells carry a style but no value.
+    src = zipfile.ZipFile(io.BytesIO(data))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as out:
+        for name in src.namelist():
+            body = src.read(name)
+            if name == "xl/worksheets/sheet1.xml":
+                body = body.replace(b"</sheetData>", b'<row r="99"><c r="A99" s="2"/><c r="B99" s="1"/></row></sheetData>')
+            out.writestr(name, body)
+    kind, reason, out_rows = decode_file("x.xlsx", buf.getvalue())
+    assert reason is None and len(out_rows) == len(EDGE_ROWS)

@@ -32,7 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Bumped whenever a job's stored layout or stream state changes, so a new
 # version never resumes state written by an older one.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:

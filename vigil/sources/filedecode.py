@@ -179,7 +179,7 @@ def read_xlsx_table(content: bytes, sheet: str | None = None) -> list[list]:
 
     Text cells give ``str``, number cells ``float``, date-formatted numbers
     and ISO date cells :class:`DateCell`, booleans ``bool``; missing cells
-    are None.  Rows without any cell are skipped.
+    are None.  Rows without any value are skipped.
     """
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
@@ -224,7 +224,9 @@ def read_xlsx_table(content: bytes, sheet: str | None = None) -> list[list]:
                     style = int(c.get("s", "0"))
                     value = DateCell(serial_to_date(num, date1904)) if style in date_styles else num
                 cells[idx] = value
-            if cells:
+            # A row whose cells hold no value (only styling) is blank, like an
+            # empty line of a CSV file.
+            if any(v is not None for v in cells.values()):
                 width = max(cells) + 1
                 rows.append([cells.get(i) for i in range(width)])
     except Exception as e:
