@@ -45,8 +45,9 @@ def test_cube_tables_equal_row_tables(spark, flt):
     # Repeat some rows and blank one time stamp, so nulls and repeats flow through the cubes.
     log = edge_log(spark, EDGE_ROWS + EDGE_ROWS[:3])
     log = log.withColumn("check_ts", F.when(F.col("check_id") == 2, F.lit(None)).otherwise(F.col("check_ts")))
-    cube_tables = page_tables(log, flt)
-    for name, expected in from_rows(log, flt).items():
+    expected_tables = from_rows(log, flt)
+    cube_tables = page_tables(log, flt, names=set(expected_tables))
+    for name, expected in expected_tables.items():
         got = cube_tables[name]
         assert got.columns == expected.columns, name
         assert normalise(map(tuple, got.collect())) == normalise(map(tuple, expected.collect())), name
@@ -95,7 +96,7 @@ def test_cube_pages_equal_the_jobs_on_real_tables(spark, sf001):
     from jobs import job
     from vigil.sources.checklog import read_check_log
 
-    tables = page_tables(read_check_log(spark, sf001), Filters())
+    tables = page_tables(read_check_log(spark, sf001), Filters(), names=set(SAME_AS_JOB))
     for page, name in SAME_AS_JOB.items():
         got = normalise(map(tuple, tables[page].collect()))
         assert got == normalise(map(tuple, job(name)(spark, sf001).collect())), page

@@ -72,61 +72,70 @@ def unit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def page_tables(log: DataFrame, flt: filters.Filters, cubes: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+def page_tables(
+    log: DataFrame, flt: filters.Filters, cubes: dict[str, DataFrame] | None = None, names=None
+) -> dict[str, DataFrame]:
     """Every dashboard page's result tables for one filter set, both modes.
 
     Tables of the filtered rows honour the filter set; the preview, the
     combined trends, the zones and the overall target use the whole log, as
     the dashboard does.  Aggregates are taken from the measure cubes of
     :func:`page_cubes` (computed lazily when ``cubes`` is not given); only the
-    previews read check rows.
+    previews read check rows.  ``names`` builds only those tables.
     """
+    builders = _table_builders(log, flt, cubes)
+    return {name: build() for name, build in builders.items() if names is None or name in names}
+
+
+def _table_builders(log: DataFrame, flt: filters.Filters, cubes: dict[str, DataFrame] | None) -> dict:
+    """Table name to a function building that table, so one page can be
+    built without defining the others."""
     c = cubes or page_cubes(log, flt)
     kept, whole = c["kept_units"], c["whole_units"]
     whole_dated = whole.where(F.col("check_date").isNotNull())
     kept_emp, whole_emp = c["kept_employees"], c["whole_employees"]
     return {
-        "overview/kpi_summary": forecast.kpi_summary(kept),
-        "overview/counts_by_factory_shift": counts.counts_by_factory_shift(kept),
-        "overview/factory_totals": counts.factory_totals(kept),
-        "overview/shift_totals": counts.shift_totals(kept),
-        "overview/first_rows": filters.first_rows(log),
-        "overview/last_rows": filters.last_rows(log),
-        "employee/counts_by_employee": counts.counts_by_employee(kept_emp),
-        "employee/counts_by_employee_type": counts.counts_by_employee_type(kept_emp),
-        "unit/counts_by_factory": counts.counts_by_factory(kept),
-        "unit/counts_by_department": counts.counts_by_department(kept),
-        "unit/counts_by_type": counts.counts_by_type(kept),
-        "shift/counts_by_shift": counts.counts_by_shift(kept),
-        "shift/counts_by_shift_type": counts.counts_by_shift_type(kept),
-        "time_series/counts_by_date": counts.counts_by_date(kept),
-        "time_series/counts_by_date_type": counts.counts_by_date_type(kept),
-        "camera/counts_by_camera": counts.counts_by_camera(kept),
-        "camera/counts_by_camera_type": counts.counts_by_camera_type(kept),
-        "combined/counts_by_unit": counts.counts_by_unit(kept),
-        "combined/counts_by_department_shift": counts.counts_by_department_shift(whole),
-        "combined/factory_trend": counts.factory_trend(whole_dated),
-        "combined/employee_trend": counts.employee_trend(whole_emp.where(F.col("check_date").isNotNull())),
-        "critical_zone/unit_rate": rates.unit_rate(whole),
-        "critical_zone/critical_zones": rates.critical_zones(whole),
-        "targets/unit_targets": rates.unit_targets(kept),
-        "targets/overall_target": rates.overall_target(whole),
-        "targets/counts_by_type": counts.counts_by_type(whole_dated),
-        "time_tracking/daily_rate": rates.daily_rate(kept),
-        "shift_productivity/shift_productivity": rates.shift_productivity(kept),
-        "predictive/monthly_rate": rates.monthly_rate(kept),
-        "predictive/next_month_prediction": forecast.next_month_prediction(kept),
-        "predictive/forecast_series": forecast.forecast_series(kept),
-        "predictive/forecast_delta": forecast.forecast_delta(kept),
-        "predictive/forecast_table": forecast.forecast_table(kept),
-        "growth/monthly_growth": rates.monthly_growth(kept),
-        "growth/growth_vs_baseline": rates.growth_vs_baseline(kept),
-        "risk_radar/risk_summary": rates.risk_summary(kept),
-        "risk_radar/department_outcome_mix": rates.department_outcome_mix(kept),
-        "risk_radar/low_performing_departments": rates.low_performing_departments(kept),
-        "association/counts_by_department_type": counts.counts_by_department_type(kept),
-        "association/department_shift_heatmap": rates.department_shift_heatmap(kept),
-        "association/type_distribution": counts.type_distribution(kept),
+        "overview/kpi_summary": lambda: forecast.kpi_summary(kept),
+        "overview/counts_by_factory_shift": lambda: counts.counts_by_factory_shift(kept),
+        "overview/factory_totals": lambda: counts.factory_totals(kept),
+        "overview/shift_totals": lambda: counts.shift_totals(kept),
+        "overview/first_rows": lambda: filters.first_rows(log),
+        "overview/last_rows": lambda: filters.last_rows(log),
+        "employee/counts_by_employee": lambda: counts.counts_by_employee(kept_emp),
+        "employee/counts_by_employee_type": lambda: counts.counts_by_employee_type(kept_emp),
+        "unit/counts_by_factory": lambda: counts.counts_by_factory(kept),
+        "unit/counts_by_department": lambda: counts.counts_by_department(kept),
+        "unit/counts_by_type": lambda: counts.counts_by_type(kept),
+        "shift/counts_by_shift": lambda: counts.counts_by_shift(kept),
+        "shift/counts_by_shift_type": lambda: counts.counts_by_shift_type(kept),
+        "time_series/counts_by_date": lambda: counts.counts_by_date(kept),
+        "time_series/counts_by_date_type": lambda: counts.counts_by_date_type(kept),
+        "camera/counts_by_camera": lambda: counts.counts_by_camera(kept),
+        "camera/counts_by_camera_type": lambda: counts.counts_by_camera_type(kept),
+        "combined/counts_by_unit": lambda: counts.counts_by_unit(kept),
+        "combined/counts_by_department_shift": lambda: counts.counts_by_department_shift(whole),
+        "combined/factory_trend": lambda: counts.factory_trend(whole_dated),
+        "combined/employee_trend": lambda: counts.employee_trend(whole_emp.where(F.col("check_date").isNotNull())),
+        "critical_zone/unit_rate": lambda: rates.unit_rate(whole),
+        "critical_zone/critical_zones": lambda: rates.critical_zones(whole),
+        "targets/unit_targets": lambda: rates.unit_targets(kept),
+        "targets/overall_target": lambda: rates.overall_target(whole),
+        "targets/counts_by_type": lambda: counts.counts_by_type(whole_dated),
+        "time_tracking/daily_rate": lambda: rates.daily_rate(kept),
+        "shift_productivity/shift_productivity": lambda: rates.shift_productivity(kept),
+        "predictive/monthly_rate": lambda: rates.monthly_rate(kept),
+        "predictive/next_month_prediction": lambda: forecast.next_month_prediction(kept),
+        "predictive/forecast_series": lambda: forecast.forecast_series(kept),
+        "predictive/forecast_delta": lambda: forecast.forecast_delta(kept),
+        "predictive/forecast_table": lambda: forecast.forecast_table(kept),
+        "growth/monthly_growth": lambda: rates.monthly_growth(kept),
+        "growth/growth_vs_baseline": lambda: rates.growth_vs_baseline(kept),
+        "risk_radar/risk_summary": lambda: rates.risk_summary(kept),
+        "risk_radar/department_outcome_mix": lambda: rates.department_outcome_mix(kept),
+        "risk_radar/low_performing_departments": lambda: rates.low_performing_departments(kept),
+        "association/counts_by_department_type": lambda: counts.counts_by_department_type(kept),
+        "association/department_shift_heatmap": lambda: rates.department_shift_heatmap(kept),
+        "association/type_distribution": lambda: counts.type_distribution(kept),
     }
 
 
@@ -201,16 +210,16 @@ def publish_pages(log: DataFrame, flt: filters.Filters, folder: str, parallel: i
     submitted at once from a thread pool so the scheduler can overlap them.
     """
     cubes = page_cubes(log, flt, folder)
-    tables = page_tables(log, flt, cubes)
+    builders = _table_builders(log, flt, cubes)
 
     def write(item):
-        name, df = item
+        name, build = item
         path = os.path.join(folder, name)
-        df.write.mode("overwrite").parquet(path)
+        build().write.mode("overwrite").parquet(path)
         return name, path
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return list(pool.map(write, tables.items()))
+        return list(pool.map(write, builders.items()))
 
 
 def publish_dashboard_tables(spark: SparkSession, data_dir: str, filter_id: int | None = None) -> DataFrame:
@@ -249,6 +258,6 @@ def report(log: DataFrame, page: str, flt: filters.Filters | None = None) -> dic
     """The result tables of one dashboard page, both modes, keyed by table name."""
     if page not in PAGES:
         raise ValueError(f"unknown page {page!r}; expected one of {PAGES}")
-    tables = page_tables(log, flt or filters.Filters())
+    builders = _table_builders(log, flt or filters.Filters(), None)
     prefix = page + "/"
-    return {name[len(prefix):]: df for name, df in tables.items() if name.startswith(prefix)}
+    return {name[len(prefix):]: build() for name, build in builders.items() if name.startswith(prefix)}
