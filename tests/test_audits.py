@@ -33,3 +33,12 @@ def test_late_arrival_profile(spark):
     )
     got = {r["delay_days"]: (r["checks"], r["share"]) for r in late_arrival_profile(log).collect()}
     assert got == {0: (5, 5 / 6), 3: (1, 1 / 6)}
+
+
+def test_repeated_check_audit(spark):
+    from vigil.operators.counts import repeated_check_audit
+
+    # Row 1 lands three times and row 6 (with nulls) twice; the rest once.
+    log = edge_log(spark, ROWS + [ROWS[0], ROWS[0], ROWS[5]])
+    got = [(r["repeated_groups"], r["extra_copies"]) for r in repeated_check_audit(log).collect()]
+    assert got == [(2, 3)]

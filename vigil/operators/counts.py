@@ -308,3 +308,19 @@ def camera_unit_mismatch(df: DataFrame) -> DataFrame:
     other_factory = ~as_int("camera_factory").eqNullSafe(as_int("factory"))
     other_dept = F.col("camera_department").isNotNull() & ~as_int("camera_department").eqNullSafe(as_int("department"))
     return g.where(other_factory | other_dept)
+
+
+def repeated_check_audit(df: DataFrame) -> DataFrame:
+    """``{source_file, landing_date, repeated_groups, extra_copies}``: exact
+    repeats per landing file and day.
+
+    Rows are repeats when every column is equal (nulls equal).  For each
+    source file and landing date (the date of ``loaded_at``) with repeats,
+    ``repeated_groups`` counts distinct rows that occur more than once and
+    ``extra_copies`` the rows beyond the first of each.  Repeats still count
+    as separate checks in every other job; this shows where they enter.
+    """
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return copies.groupBy("source_file", F.to_date("loaded_at").alias("landing_date")).agg(
+        F.count(F.lit(1)).alias("repeated_groups"), F.sum(F.col("copies") - 1).alias("extra_copies")
+    )

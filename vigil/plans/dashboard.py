@@ -202,6 +202,11 @@ def employee_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.employee_label_variants(_log(spark, data_dir))
 
 
+def repeated_check_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats of check rows per landing file and day, whole log."""
+    return counts.repeated_check_audit(_log(spark, data_dir))
+
+
 def camera_unit_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks whose camera label names another unit than the row's, whole log."""
     return counts.camera_unit_mismatch(_log(spark, data_dir))
