@@ -39,6 +39,7 @@ def test_repeated_check_audit(spark):
     from vigil.operators.counts import repeated_check_audit
 
     # Row 1 lands three times and row 6 (with nulls) twice; the rest once.
+    # Each row lands on its own check day, so the two repeats fall on two days.
     log = edge_log(spark, ROWS + [ROWS[0], ROWS[0], ROWS[5]])
-    got = [(r["repeated_groups"], r["extra_copies"]) for r in repeated_check_audit(log).collect()]
-    assert got == [(2, 3)]
+    got = {str(r["landing_date"]): (r["repeated_groups"], r["extra_copies"]) for r in repeated_check_audit(log).collect()}
+    assert got == {"2024-01-01": (1, 2), "2024-01-03": (1, 1)}
