@@ -17,6 +17,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
+
+from vigil.llm.common import with_field
 
 #: Characters of text whose words are encoded together.
 PIECE_CHARS = 1 << 19
@@ -194,4 +197,4 @@ def decode_ids(encoded: DataFrame, file_text: str) -> DataFrame:
             texts = (" ".join(map(names.__getitem__, ids.values.to_numpy(zero_copy_only=False).tolist())) if ids.is_valid else "" for ids in column)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(decode, encoded.schema.add("decoded", "string"))
+    return encoded.mapInArrow(decode, with_field(encoded, "decoded", StringType()))

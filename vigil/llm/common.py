@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from vigil.session import checkpoint_root
 
@@ -23,6 +24,11 @@ def fold_case(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def with_field(df: DataFrame, name: str, kind: DataType) -> StructType:
+    """The schema of ``df`` with one more column."""
+    return StructType([*df.schema.fields, StructField(name, kind)])
+
+
 def saved(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 

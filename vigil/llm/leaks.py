@@ -43,6 +43,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, contained: float = CONTAIN
     each reported.  A doc_id that repeats is reported once per item, with its best match; a
     null doc_id is reported like any other.  Other columns are ignored.
     """
+    docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", F.array_distinct(shingle_hashes(F.col("text"))).alias("shingles"))
     items = saved(items.filter(F.size("shingles") > 0).distinct(), "benchmark-shingles")
     samples = item_samples(items, contained)
@@ -61,3 +62,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, contained: float = CONTAIN
         .withColumn("containment", F.col("n_found") / F.col("n_shingles"))
         .filter(F.col("containment") >= contained)
     )
+
+
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, contained: float = CONTAINED) -> DataFrame:
+    """``docs`` without the documents that contain an item; all columns stay.
+
+    Rows that share a leaked document's id go with it.  A row without an id stays.
+    """
+    leaked = saved(find_leaks(docs, benchmark, contained).select("doc_id").distinct(), "leaked")
+    return docs.join(small(leaked), "doc_id", "left_anti").select(*docs.columns)

@@ -11,10 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm import katz
 from vigil.llm.bpe import decode_ids, encode_texts
 from vigil.llm.common import spans_text, table
 from vigil.llm.leaks import find_leaks
 from vigil.llm.licenses import scan_licenses
+from vigil.llm.neardup import near_duplicates
+from vigil.llm.nearest import nearest
 from vigil.llm.private import KINDS, scan_private
 from vigil.llm.secrets import BASE_KINDS, scan_secrets
 from vigil.llm.toxicity import fit, score_texts
@@ -98,6 +101,27 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document by a language model trained on six sevenths of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _part(F.col("doc_id"), 7) == 2
+    model = katz.fit(docs.filter(~held_out))
+    return katz.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their four-word shingles."""
+    return near_duplicates(table(spark, data_dir, "documents"), width=4)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest vectors of every 50th one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

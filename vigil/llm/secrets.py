@@ -110,12 +110,12 @@ def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     )
 
 
-def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """``docs`` with ``secret_spans``: start, rank, end, kind and mask of each secret, by start, then rule.
+def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, into: str = "secret_spans") -> DataFrame:
+    """``docs`` with the column ``into``: start, rank, end, kind and mask of each secret, by start, then rule.
 
     Positions count code points from 0, the end is exclusive.  A null or empty text
     has no spans.  Rows that share a doc_id are each searched on their own, as are rows
-    whose doc_id is null.  All columns stay; one named ``secret_spans`` is replaced.
+    whose doc_id is null.  All columns stay; one named ``into`` is replaced.
     """
     candidates = candidate_rules(docs, rules)
     found = small(candidates.select(F.col("doc_id").alias("__doc"), F.col("kinds").alias("__kinds")))
@@ -127,7 +127,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         parts.append(F.when(listed, _rule_spans(text, rule, rank)).otherwise(nothing))
     return (
         docs.join(found, docs["doc_id"].eqNullSafe(found["__doc"]), "left")
-        .withColumn("secret_spans", F.array_sort(F.concat(*parts)))
+        .withColumn(into, F.array_sort(F.concat(*parts)))
         .drop("__doc", "__kinds")
     )
 
@@ -137,8 +137,9 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Columns and rows stay; ``n_chars``, where there is one, follows the new text.
     """
-    hit = F.size("secret_spans") > 0
-    out = scan_secrets(docs, rules).withColumn("text", F.when(hit, mask_spans(F.col("text"), F.col("secret_spans"))).otherwise(F.col("text")))
+    spans = "__secret_spans"
+    hit = F.size(spans) > 0
+    out = scan_secrets(docs, rules, spans).withColumn("text", F.when(hit, mask_spans(F.col("text"), F.col(spans))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(hit, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)

@@ -18,7 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from vigil.llm.common import with_field
 from vigil.llm.words import mix
 
 SIZES = (3, 4, 5)
@@ -111,11 +113,20 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     Rows and other columns stay; a column named ``toxicity`` is replaced.
     """
     docs = docs.drop("toxicity")
-    schema = docs.schema.add("toxicity", "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array([model.score(ngram_buckets(t)) for t in batch["text"].to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "toxicity"])
 
-    return docs.mapInArrow(score, schema)
+    return docs.mapInArrow(score, with_field(docs, "toxicity", DoubleType()))
+
+
+def drop_toxic(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text scores ``least`` or more; all columns stay."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(ngram_buckets(t)) < least for t in batch["text"].to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes handled at a time; bounds the working arrays whatever a batch holds.
 PIECE_BYTES = 1 << 20
@@ -114,3 +115,14 @@ def distinct_shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     hashes, bounds = word_hashes(texts)
     for low, high in zip(bounds[:-1], bounds[1:]):
         yield np.unique(shingles(hashes[low:high], min(width, high - low) or width))
+
+
+def portions(batch: pa.RecordBatch, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose texts have about ``most`` bytes; a longer text comes alone."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(batch):
+        before = sizes[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(sizes, before + most, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
