@@ -101,23 +101,35 @@ def _sketched(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary")
 
 
+def connected(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest of ``n`` rows that each one can reach over the links a-b."""
+    low = np.arange(n)
+    while True:
+        least, before = np.minimum(low[a], low[b]), low.copy()
+        np.minimum.at(low, a, least)
+        np.minimum.at(low, b, least)
+        low = low[low]
+        if np.array_equal(low, before):
+            return low
+
+
 def _bucket_links(rows: DataFrame, similar: float) -> DataFrame:
     """Loose links (a, b) among the nodes of each bucket; ``rows`` has key, node and sketch."""
     near = (1 - similar) / 2 + similar  # within this of a leader, a node needs no comparison with others
     linked = 1 - (1 - near) - (1 - similar) - MARGIN  # whatever resembles such a node is at least so close to the leader
 
-    def links(node: np.ndarray, key: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        a, b = [], []
-        while len(node):
-            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-            leader = np.repeat(first, np.diff(np.append(first, len(key))))
-            alike = estimate(sketch, sketch[leader])
-            joined = (alike >= linked) & (leader != np.arange(len(node)))
-            a.append(node[joined])
-            b.append(node[leader[joined]])
-            left = (alike < near + MARGIN / 2) & (leader != np.arange(len(node)))
-            node, key, sketch = node[left], key[left], sketch[left]
-        return np.concatenate(a or [np.zeros(0, np.int64)]), np.concatenate(b or [np.zeros(0, np.int64)])
+    def links(key: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of linked nodes and of the leaders they are linked to."""
+        a, b, row = [], [], np.arange(len(key))
+        while len(row):
+            first = np.flatnonzero(np.append(True, key[row[1:]] != key[row[:-1]]))
+            leader = np.repeat(row[first], np.diff(np.append(first, len(row))))
+            alike = estimate(sketch[row], sketch[leader])
+            joined = (alike >= linked) & (leader != row)
+            a.append(row[joined])
+            b.append(leader[joined])
+            row = row[(alike < near + MARGIN / 2) & (leader != row)]
+        return np.concatenate([np.zeros(0, np.int64), *a]), np.concatenate([np.zeros(0, np.int64), *b])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by key; the last bucket of a batch waits for the next batch."""
@@ -134,8 +146,10 @@ def _bucket_links(rows: DataFrame, similar: float) -> DataFrame:
 
     def done(table: pa.Table) -> pa.RecordBatch:
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(-1, SKETCH_BITS // 64)
-        a, b = links(table["node"].to_numpy(), table["key"].to_numpy(), sketch)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        low = connected(table.num_rows, *links(table["key"].to_numpy(), sketch))
+        tied = np.flatnonzero(low != np.arange(len(low)))  # one link for each node, however many it has
+        node = table["node"].to_numpy()
+        return pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(node[low[tied]])], ["a", "b"])
 
     large = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("low")).filter(F.col("n") > BLOCK)
     large = small(saved(large, "large-buckets"))
