@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("ppe_checks", "upload_files", "saved_filters")
+TABLES = ("ppe_checks", "upload_files", "saved_filters", "shift_schedule")
 
 
 def duck_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

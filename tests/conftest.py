@@ -16,9 +16,7 @@ if TESTS not in sys.path:
     sys.path.insert(0, TESTS)
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 (and the odd copy)."""
-    return os.environ["TEST_DATA_DIR"]
+from datafolder import data_root
 
 
 @pytest.fixture(scope="session")

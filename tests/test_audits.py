@@ -43,3 +43,26 @@ def test_repeated_check_audit(spark):
     log = edge_log(spark, ROWS + [ROWS[0], ROWS[0], ROWS[5]])
     got = {str(r["landing_date"]): (r["repeated_groups"], r["extra_copies"]) for r in repeated_check_audit(log).collect()}
     assert got == {"2024-01-01": (1, 2), "2024-01-03": (1, 1)}
+
+
+def test_camera_rate_pools_the_thirty_days_before(spark):
+    import datetime as dt
+
+    day = lambda text: dt.date.fromisoformat(text)
+    rows = [("C", day("2024-01-01"), "Other"), ("C", day("2024-01-01"), "Compliant"), ("C", day("2024-01-31"), None), ("C", day("2024-03-02"), "Compliant")]
+    from vigil.operators.rates import camera_daily_rate
+
+    df = spark.createDataFrame(rows, "camera string, check_date date, violation_type string")
+    got = [tuple(r)[2:] for r in camera_daily_rate(df).orderBy("check_date").collect()]
+    assert got == [(2, 1, 50.0, 0, None), (1, 1, 100.0, 2, 50.0), (1, 0, 0.0, 0, None)]
+
+
+def test_hours_outside_a_night_shift(spark):
+    import datetime as dt
+
+    from vigil.operators.counts import shift_hour_mismatch
+
+    at = [dt.datetime(2024, 1, 1, h) for h in (5, 6, 21, 22)]
+    df = spark.createDataFrame([(t, s) for t in at for s in ("Night", "night")], "check_ts timestamp_ntz, shift string")
+    schedule = spark.createDataFrame([("Night", 22, 6)], "shift string, start_hour int, end_hour int")
+    assert sorted(map(tuple, shift_hour_mismatch(df, schedule).collect())) == [("Night", 6, 1), ("Night", 21, 1)]

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same
-from conftest import data_root
+from datafolder import data_root
 from jobs import job
 from vigil.plans.reference_sql import reference_names, reference_sql
 

@@ -96,3 +96,18 @@ def test_dashboard_tables_from_the_streamed_table(spark, tmp_path):
     rows = with_check_date(dated(edge_log(spark))).where("factory IS NOT NULL AND department IS NOT NULL")
     for op in (rates.critical_zones, rates.unit_monthly_rate, forecast.kpi_summary):
         assert normalise(map(tuple, op(cube).collect())) == normalise(map(tuple, op(rows).collect())), op.__name__
+
+
+def test_refresh_jobs_read_a_log_of_part_files(spark, tmp_path):
+    from vigil.plans import refresh
+
+    log = str(tmp_path / "ppe_checks.parquet")
+    for part in (EDGE_ROWS[:10], EDGE_ROWS[10:]):
+        edge_log(spark, part).repartition(2).write.mode("append").parquet(log)
+        landed = spark.read.parquet(log)
+        keys = ["check_date", "factory", "department"]
+        got = refresh.refresh_daily_measures(spark, str(tmp_path))
+        assert rows_of(got, keys) == rows_of(daily_measures(landed, keys[1:]), keys)
+        assert refresh.streaming_kpi_totals(spark, str(tmp_path)).first()["total_checks"] == landed.count()
+        people = refresh.refresh_daily_employee_measures(spark, str(tmp_path))
+        assert people.count() == daily_measures(landed, ["employee_name"]).count()

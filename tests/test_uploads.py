@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import types as T
 
 from edge import EDGE_ROWS
-from vigil.plans.ingest import ingest_uploads
+from vigil.plans.ingest import ingest_uploads, read_committed
 from vigil.sources.filedecode import decode_file, serial_to_date
 from vigil.sources.uploads import accepted_rows, decode_uploads, file_audit
 from workbooks import csv_bytes, workbook_bytes
@@ -132,6 +132,27 @@ def test_ingest_rerun_loads_no_file_twice(spark, tmp_path):
     assert not os.listdir(os.path.join(folder, "staging"))  # each run removes its own staging table
 
 
+def test_ingest_loads_files_whole_after_a_stopped_run(spark, tmp_path):
+    good = csv_bytes([HEADER] + [list(r) for r in EDGE_ROWS])
+    folder = str(tmp_path / "ingest")
+    files = uploads(spark, [("a.csv", good), ("b.txt", b""), ("c.csv", good)])
+    # What a run that stopped half way could leave: part of a file's rows and one verdict, no commit.
+    decoded = decode_uploads(files)
+    accepted_rows(decoded).where("file_id = 1").limit(7).write.parquet(f"{folder}/checks/run=stopped")
+    file_audit(decoded).where("file_id = 1").write.parquet(f"{folder}/files/run=stopped")
+    for _ in range(2):
+        ingest_uploads(spark, files, folder)
+        rows = read_committed(spark, folder, "checks").groupBy("file_id").count().collect()
+        assert {r["file_id"]: r["count"] for r in rows} == {1: 25, 3: 25}
+        assert read_committed(spark, folder, "files").count() == 3
+
+
+def test_long_fields_and_oversized_ids_do_not_stop_a_file():
+    row = ["99999999999999999999", "2024-01-02", "Ada", "Morning", "1", "1", "C1", "Other", "x" * 200_000]
+    kind, reason, rows = decode_file("long.csv", csv_bytes([HEADER + ["Notes"], row]))
+    assert reason is None and len(rows) == 1 and rows[0]["check_id"] is None
+
+
 def test_styled_empty_workbook_rows_are_blank():
     import io
     import zipfile

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-from conftest import data_root
+from datafolder import data_root
 from vigil.sources.filedecode import NULL_TOKENS, decode_file
 
 FIELDS = {"Employee_Name": "employee_name", "Shift": "shift", "Factory": "factory", "Department": "department",

@@ -274,7 +274,7 @@ def employee_label_variants(df: DataFrame) -> DataFrame:
     aggregated), so the grouping by normal form sees one row per label.
     """
     labels = drop_null_keys(df, ["employee_name"]).groupBy("employee_name").agg(F.count(F.lit(1)).alias("checks"))
-    norm = F.lower(F.regexp_replace(F.trim(F.col("employee_name")), r"\s+", " "))
+    norm = F.lower(F.trim(F.regexp_replace("employee_name", r"\s+", " ")))
     labels = labels.withColumn("normalized_name", norm)
     variants = F.count(F.lit(1)).over(Window.partitionBy("normalized_name"))
     return labels.withColumn("variants", variants).where(F.col("variants") > 1).select(
@@ -324,3 +324,18 @@ def repeated_check_audit(df: DataFrame) -> DataFrame:
     return copies.groupBy("source_file", F.to_date("loaded_at").alias("landing_date")).agg(
         F.count(F.lit(1)).alias("repeated_groups"), F.sum(F.col("copies") - 1).alias("extra_copies")
     )
+
+
+def shift_hour_mismatch(df: DataFrame, schedule: DataFrame) -> DataFrame:
+    """``{shift, hour, checks}``: checks whose hour lies outside the hours of their shift.
+
+    A shift runs from its start hour up to its end hour, past midnight if that is smaller,
+    and all day if both are equal; of several schedule rows any may cover the hour.  Labels
+    without a schedule row are left out.  Checks are counted per label and hour before they
+    meet the schedule.
+    """
+    hourly = drop_null_keys(df, ["check_ts", "shift"]).groupBy("shift", F.hour("check_ts").alias("hour")).agg(F.count(F.lit(1)).alias("checks"))
+    start, end, hour = F.col("start_hour"), F.col("end_hour"), F.col("hour")
+    inside = F.when(start < end, (hour >= start) & (hour < end)).otherwise((hour >= start) | (hour < end))
+    covered = hourly.join(schedule.select("shift", "start_hour", "end_hour"), "shift").groupBy("shift", "hour", "checks")
+    return covered.agg(F.bool_or(inside).alias("inside")).where(~F.col("inside")).select("shift", "hour", "checks")

@@ -264,3 +264,30 @@ def growth_vs_baseline(df: DataFrame, previous_rate: float = 5.0) -> DataFrame:
             )
     return g.where(n > 0).select(F.inline(F.array(*rows)))
 
+
+
+#: Days before a day whose checks make up its camera's trailing rate.
+TRAILING_DAYS = 30
+
+
+def camera_daily_rate(df: DataFrame) -> DataFrame:
+    """``{camera, check_date, total_checks, violation_checks, rate, trailing_checks, trailing_rate}``.
+
+    Every check that is not compliant counts as a violation.  The trailing rate pools
+    the camera's checks of the 30 calendar days before, without the day itself; it is
+    null where there are none.  Checks are counted per camera and day first, so a busy
+    camera brings one row per day into the window.
+    """
+    violation = F.coalesce(F.col("violation_type") != "Compliant", F.lit(True))
+    daily = drop_null_keys(df, ["camera", "check_date"]).groupBy("camera", "check_date").agg(
+        F.count(F.lit(1)).alias("total_checks"), F.count_if(violation).alias("violation_checks")
+    )
+    day = F.datediff("check_date", F.lit("1970-01-01").cast("date"))
+    before = Window.partitionBy("camera").orderBy(day).rangeBetween(-TRAILING_DAYS, -1)
+    daily = daily.withColumn("trailing_checks", F.coalesce(F.sum("total_checks").over(before), F.lit(0)))
+    daily = daily.withColumn("trailing_violations", F.sum("violation_checks").over(before))
+    return daily.select(
+        "camera", "check_date", "total_checks", "violation_checks",
+        (F.col("violation_checks") / F.col("total_checks") * 100).alias("rate"), "trailing_checks",
+        (F.col("trailing_violations") / F.nullif("trailing_checks", F.lit(0)) * 100).alias("trailing_rate"),
+    )

@@ -32,7 +32,7 @@ from vigil.functions.calendar import check_date, month_start
 from vigil.functions.measures import is_compliant, pct_or_zero
 from vigil.operators.forecast import series_from_monthly, with_prediction
 from vigil.schema import DIMENSIONS
-from vigil.session import spread_over_cores
+from vigil.session import spread
 
 # The list column of a saved view that restricts each dimension.
 VIEW_LISTS = {
@@ -70,7 +70,7 @@ def prepare_views(views: DataFrame, keep_lists: bool = False) -> DataFrame:
     for dim in DIMENSIONS:
         lst = F.col(VIEW_LISTS[dim])
         cols += [
-            F.coalesce(F.size(lst) == 0, F.lit(True)).alias(f"v_{dim}_open"),
+            (lst.isNull() | (F.size(lst) == 0)).alias(f"v_{dim}_open"),
             F.filter(lst, lambda x: x.isNotNull()).alias(f"v_{dim}_values"),
             F.coalesce(F.exists(lst, lambda x: x.isNull()), F.lit(False)).alias(f"v_{dim}_null"),
         ]
@@ -129,7 +129,7 @@ def view_monthly_measures(checks: DataFrame, views: DataFrame) -> DataFrame:
         index = F.broadcast(index)
     small_open = open_views.count() <= MAX_BROADCAST_ENTRIES
     dated = checks.where(F.col("check_ts").isNotNull()).select(*DIMENSIONS, check_date().alias("check_date"))
-    dated = spread_over_cores(dated)
+    dated = spread(dated)
 
     keys = [F.struct(F.lit(d).alias("dim"), F.col(d).cast("string").alias("value")) for d in DIMENSIONS]
     day = F.struct(F.lit(DAY_MARKER).alias("dim"), F.lit(None).cast("string").alias("value"))

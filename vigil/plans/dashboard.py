@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import counts, filters, forecast, rates
 from vigil.operators.filters import Filters
-from vigil.sources.checklog import dated, read_check_log, with_check_date, with_month
+from vigil.sources.checklog import dated, read_check_log, read_table, with_check_date, with_month
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,3 +354,15 @@ def unit_next_month_predictions(spark: SparkSession, data_dir: str) -> DataFrame
 def employee_next_month_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast per employee, all employees at once."""
     return forecast.next_month_prediction(_dated(spark, data_dir), ["employee_name"])
+
+
+# -- audits over time ----------------------------------------------------------
+
+def camera_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation rate per camera and day beside its rate of the 30 days before."""
+    return rates.camera_daily_rate(_dated(spark, data_dir))
+
+
+def shift_hour_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks whose hour lies outside the hours of their shift."""
+    return counts.shift_hour_mismatch(_log(spark, data_dir), read_table(spark, data_dir, "shift_schedule"))

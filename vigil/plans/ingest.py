@@ -44,34 +44,44 @@ def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_committed(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """Rows of ``folder/name`` (``checks`` or ``files``) from runs that ended well; None before the first."""
+    commits, rows = (_read_or_none(spark, os.path.join(folder, n)) for n in ("commits", name))
+    if commits is None or rows is None:
         return None
+    return rows.join(commits.select("run").distinct(), "run", "left_semi")
 
 
 def ingest_uploads(spark: SparkSession, uploads: DataFrame, folder: str) -> tuple[str, str]:
     """Load the uploads not processed before into the tables under ``folder``.
 
-    ``folder/checks`` is the typed check log, one ``run=...`` partition per
-    run; ``folder/files`` holds every processed file's verdict.  Files whose
-    id appears in either table are skipped, so a rerun after a stop loads no
-    file twice.  A run's accepted rows are written by one job, so a file's
-    rows land together.  Returns the two table paths.
+    ``folder/checks`` is the typed check log and ``folder/files`` the verdict on every
+    file, each with one ``run=...`` partition per run.  A run counts only once its row in
+    ``folder/commits``, written last, is there: what a stopped run has left is never read,
+    and the next run loads those files whole.  Returns the paths of both tables; read them
+    with :func:`read_committed`.
     """
     checks_path = os.path.join(folder, "checks")
     files_path = os.path.join(folder, "files")
-    done = [t.select("file_id") for t in (_read_or_none(spark, checks_path), _read_or_none(spark, files_path)) if t is not None]
-    todo = uploads
-    for d in done:
-        todo = todo.join(d.distinct(), "file_id", "left_anti")
+    done = read_committed(spark, folder, "files")
+    todo = uploads if done is None else uploads.join(done.select("file_id").distinct(), "file_id", "left_anti")
     run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     staged = os.path.join(folder, "staging", run)
     # Decode once into a staging table; both outputs are read from it.
-    decode_uploads(todo).write.mode("overwrite").parquet(staged)
+    decode_uploads(todo).write.parquet(staged)
     decoded = spark.read.parquet(staged)
-    accepted_rows(decoded).write.mode("overwrite").parquet(os.path.join(checks_path, f"run={run}"))
-    file_audit(decoded).withColumn("run", F.lit(run)).write.mode("append").parquet(files_path)
+    accepted_rows(decoded).write.parquet(os.path.join(checks_path, f"run={run}"))
+    file_audit(decoded).write.parquet(os.path.join(files_path, f"run={run}"))
+    spark.range(1).select(F.lit(run).alias("run")).write.mode("append").parquet(os.path.join(folder, "commits"))
     remove_own_folder(spark, staged)
     return checks_path, files_path
 
@@ -87,5 +97,5 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def ingest_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loading job over ``upload_files`` and return the typed check log."""
     folder = job_folder(spark, "ingest", table_path(data_dir, "upload_files"))
-    checks_path, _ = ingest_uploads(spark, read_table(spark, data_dir, "upload_files"), folder)
-    return spark.read.parquet(checks_path).select(*UPLOAD_ROW_COLUMNS)
+    ingest_uploads(spark, read_table(spark, data_dir, "upload_files"), folder)
+    return read_committed(spark, folder, "checks").select(*UPLOAD_ROW_COLUMNS)

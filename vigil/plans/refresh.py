@@ -40,7 +40,9 @@ def _run(spark: SparkSession, data_dir: str, job: str, measures, keys, rocksdb:
     table, checkpoint = os.path.join(folder, "table"), os.path.join(folder, "checkpoint")
     if rocksdb:
         use_rocksdb_state(spark)
-    source = check_stream(spark, data_dir, log.schema, pattern="ppe_checks.parquet", max_files=MAX_FILES_PER_BATCH)
+    # As a pattern the path stands for the log itself, be it one file or a folder of part files.
+    path = table_path(data_dir, "ppe_checks")
+    source = check_stream(spark, f"{path[:-1]}[{path[-1]}]", log.schema, max_files=MAX_FILES_PER_BATCH)
     query = start_refresh(spark, source, measures, table, checkpoint, keys=keys, compact_every=COMPACT_EVERY)
     query.awaitTermination()
     schema = measures(log).schema

@@ -32,7 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Bumped whenever a job's stored layout or stream state changes, so a new
 # version never resumes state written by an older one.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -46,26 +46,14 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(checkpoint_root(spark), "vigil", LAYOUT_VERSION, job, digest)
 
 
-def spread_over_cores(df: DataFrame, *by: str) -> DataFrame:
-    """Spread the rows over the cluster's cores when the scan yields fewer
-    tasks than cores: round-robin, or hashed on ``by`` when given.
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Deal the rows out over all shuffle partitions, by ``by`` when given.
 
-    Meant for stages that do much work per row (testing checks against saved
-    views, decoding uploaded files, writing month folders): a small table
-    stored as a single file would otherwise keep one core busy.  A large table
-    already arrives in many splits and is returned as it is, without a
-    shuffle, so a large group is never funnelled into one task.
+    For stages that do much work per row, such as decoding uploaded files or testing
+    checks against saved views: their work then never follows the splits of the scan.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the context (Spark Connect) keep
-        # the scan's own partitioning.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *by) if by else df.repartition(cores)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *by)
 
 
 def recommended_settings(input_bytes: int, cores: int) -> dict[str, str]:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from vigil.functions.calendar import check_date, month_start, month_text
 from vigil.schema import LOG_COLUMNS, REQUIRED_COLUMNS
-from vigil.session import spread_over_cores
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -72,4 +71,4 @@ def write_conformed_log(df: DataFrame, path: str) -> None:
     write replaces the table at ``path``.
     """
     out = conform_check_log(df).withColumn("check_month", month_text(month_start(F.col("check_date"))))
-    spread_over_cores(out, "check_month").write.mode("overwrite").partitionBy("check_month").parquet(path)
+    out.hint("rebalance", "check_month").write.mode("overwrite").partitionBy("check_month").parquet(path)

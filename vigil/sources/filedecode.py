@@ -110,6 +110,7 @@ def read_csv_table(content: bytes) -> list[list[str]]:
         raise Rejected("unreadable") from e
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # a field may be as long as the file
     try:
         rows = [r for r in csv.reader(io.StringIO(text, newline=""), strict=True) if r]
     except csv.Error as e:
@@ -253,14 +254,12 @@ def _as_text(v):
 def _as_id(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        return int(v) if v == int(v) else None
-    if isinstance(v, str):
-        t = v.strip()
-        if re.fullmatch(r"-?\d+", t):
-            return int(t)
-        return None
-    return None
+    number = None
+    if isinstance(v, float) and v.is_integer():
+        number = int(v)
+    elif isinstance(v, str) and re.fullmatch(r"-?\d{1,19}", v.strip()):
+        number = int(v)
+    return number if number is not None and -(1 << 63) <= number < 1 << 63 else None
 
 
 def file_kind(name: str) -> str | None:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.session import spread_over_cores
+from vigil.session import spread
 from vigil.sources.filedecode import decode_file
 
 # The decoding step travels with the tasks, pickled by value.
@@ -101,7 +101,7 @@ def decode_uploads(uploads: DataFrame, sheet: str | None = None) -> DataFrame:
 
     Workbooks are read from their first sheet, or from ``sheet`` when named.
     """
-    files = spread_over_cores(uploads.select("file_id", "file_name", "content"))
+    files = spread(uploads.select("file_id", "file_name", "content"))
     return files.mapInPandas(functools.partial(_decode_batches, sheet=sheet), DECODED_SCHEMA)
 
 
