@@ -135,13 +135,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     sizes = pa.table({"table": np.repeat(np.arange(TABLES), n_buckets), "bucket": np.tile(np.arange(n_buckets), TABLES), "blocks": -(-held.ravel() // BLOCK_VECTORS)})
     blocks = F.broadcast(spark.createDataFrame(sizes))  # one row per bucket, at most 3**8 per table
     query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-    salt = lambda parts: F.pmod(F.xxhash64("vec_id"), parts)
+    # Both sides of the cogroup need keys of the same type, or equal keys land in different partitions.
+    salt = lambda parts: F.pmod(F.xxhash64("vec_id"), parts).cast("long")
+    each = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), (parts - 1).cast("long")))
     probes = (
         queries.mapInArrow(probe, "vec_id long, embedding array<double>, table long, bucket long").join(blocks, ["table", "bucket"])
-        .select("vec_id", "embedding", "table", "bucket", salt(F.lit(query_blocks)).alias("q"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("v"))
+        .select("vec_id", "embedding", "table", "bucket", salt(F.lit(query_blocks)).alias("q"), each(F.col("blocks")).alias("v"))
     )
     stored = placed.join(blocks, ["table", "bucket"]).select(
-        "vec_id", "embedding", "table", "bucket", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"), salt(F.col("blocks")).alias("v"),
+        "vec_id", "embedding", "table", "bucket", each(F.lit(query_blocks)).alias("q"), salt(F.col("blocks")).alias("v"),
     )
 
     def rank(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
