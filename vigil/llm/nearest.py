@@ -7,7 +7,8 @@ cosine c has projections that are normal around c times the query's, with varian
 in the order of that chance, the perturbed ones next to its own included, until the chances
 add up to the success it wants.  What the tables find is ranked by exact distance.
 
-Vectors and queries meet in blocks of bounded size, so a bucket may hold any share of rows.
+Vectors and queries meet in blocks of bounded size:  small buckets share a block, and a bucket
+that holds a large share of all rows is split over several.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ BORDERS = np.array([-0.45, 0.45])
 #: Rows from which the typical cosine of a neighbour is estimated.
 SAMPLE = 4000
 #: Vectors and queries that meet at a time.
-BLOCK_VECTORS, BLOCK_QUERIES = 8192, 1024
+BLOCK_VECTORS, BLOCK_QUERIES = 2048, 8192
 
 
 @dataclass(frozen=True)
@@ -116,56 +117,73 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         held[row["table"], row["bucket"]] = row["n"]
     enough = 1 - (1 - SUCCESS) ** (1 / TABLES)
 
+    # Neighbouring buckets share a shelf of about BLOCK_VECTORS vectors; a larger one has several parts.
+    shelf = (np.cumsum(held, axis=1) - held) // BLOCK_VECTORS
+    parts = [-(-np.bincount(s, weights=h).astype(np.int64) // BLOCK_VECTORS) for s, h in zip(shelf, held)]
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query once for every shelf it visits, with its buckets there."""
         for batch in batches:
-            for part in (batch.slice(at, 512) for at in range(0, len(batch), 512)):
-                for t, chance in enumerate(index.chances(_unit(_matrix(part["embedding"])))):
+            for piece in (batch.slice(at, 512) for at in range(0, len(batch), 512)):
+                for t, chance in enumerate(index.chances(_unit(_matrix(piece["embedding"])))):
                     order = np.argsort(-chance, axis=1, kind="stable")
                     sure = np.cumsum(np.take_along_axis(chance, order, axis=1), axis=1)
                     found = np.cumsum(held[t][order], axis=1)
                     # A bucket is visited unless those before it suffice, in chance and in number.
                     go_on = np.ones_like(sure, dtype=bool)
                     go_on[:, 1:] = (sure[:, :-1] < enough) | (found[:, :-1] <= k)
-                    row, at = np.nonzero(go_on & (held[t][order] > 0))
+                    visited = np.zeros_like(go_on)
+                    np.put_along_axis(visited, order, go_on, axis=1)
+                    row, bucket = np.nonzero(visited & (held[t] > 0))
+                    at = shelf[t][bucket]
+                    first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 0))
                     yield pa.RecordBatch.from_arrays(
-                        [*(c.take(pa.array(row)) for c in part.columns), pa.array(np.full(len(row), t)), pa.array(order[row, at])],
-                        ["vec_id", "embedding", "table", "bucket"],
+                        [
+                            *(c.take(pa.array(row[first])) for c in piece.columns), pa.array(np.full(len(first), t)), pa.array(at[first]),
+                            pa.array(parts[t][at[first]]), pa.ListArray.from_arrays(pa.array(np.append(first, len(row)).astype(np.int32)), pa.array(bucket)),
+                        ],
+                        ["vec_id", "embedding", "table", "shelf", "parts", "buckets"],
                     )
 
-    sizes = pa.table({"table": np.repeat(np.arange(TABLES), n_buckets), "bucket": np.tile(np.arange(n_buckets), TABLES), "blocks": -(-held.ravel() // BLOCK_VECTORS)})
-    blocks = F.broadcast(spark.createDataFrame(sizes))  # one row per bucket, at most 3**8 per table
+    shelves = pa.table({
+        "table": np.repeat(np.arange(TABLES), n_buckets), "bucket": np.tile(np.arange(n_buckets), TABLES),
+        "shelf": shelf.ravel(), "parts": np.concatenate([p[s] for p, s in zip(parts, shelf)]),
+    })
+    shelves = F.broadcast(spark.createDataFrame(shelves))  # one row per bucket, at most 3**8 per table
     query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     # Both sides of the cogroup need keys of the same type, or equal keys land in different partitions.
     salt = lambda parts: F.pmod(F.xxhash64("vec_id"), parts).cast("long")
     each = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), (parts - 1).cast("long")))
-    probes = (
-        queries.mapInArrow(probe, "vec_id long, embedding array<double>, table long, bucket long").join(blocks, ["table", "bucket"])
-        .select("vec_id", "embedding", "table", "bucket", salt(F.lit(query_blocks)).alias("q"), each(F.col("blocks")).alias("v"))
+    probes = queries.mapInArrow(probe, "vec_id long, embedding array<double>, table long, shelf long, parts long, buckets array<long>").select(
+        "vec_id", "embedding", "buckets", "table", "shelf", salt(F.lit(query_blocks)).alias("q"), each(F.col("parts")).alias("v"),
     )
-    stored = placed.join(blocks, ["table", "bucket"]).select(
-        "vec_id", "embedding", "table", "bucket", each(F.lit(query_blocks)).alias("q"), salt(F.col("blocks")).alias("v"),
+    stored = placed.join(shelves, ["table", "bucket"]).select(
+        "vec_id", "embedding", "bucket", "table", "shelf", each(F.lit(query_blocks)).alias("q"), salt(F.col("parts")).alias("v"),
     )
 
     def rank(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
-        """The best of one block for each of its queries."""
-        if not len(q) or not len(v):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        v = v.sort_values("vec_id")
-        ids, a, b = v["vec_id"].to_numpy(), np.stack(q["embedding"].to_numpy()), np.stack(v["embedding"].to_numpy())
-        rough = _unit(a) @ _unit(b).T
-        out = []
-        for query, x, near in zip(q["vec_id"], a, rough):
-            near[ids == query] = -np.inf
-            least = np.partition(near, -k)[-k] if len(near) > k else -np.inf
-            at = np.flatnonzero((near >= least - 1e-9) & (near > -np.inf))
-            # Summed row by row, so that equal vectors get equal scores.
-            score = (b[at] * x).sum(axis=1) / (np.sqrt((b[at] ** 2).sum(axis=1)) * np.sqrt((x * x).sum()))
-            best = np.lexsort((ids[at], -score))
-            kept = pd.DataFrame({"query_id": query, "vec_id": ids[at][best], "score": score[best]})
-            out.append(kept.drop_duplicates("vec_id").head(k))
-        return pd.concat(out)
-
-    keys = ["table", "bucket", "q", "v"]
+        """The best of one block for each of its queries, among the buckets that the query visits."""
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(q) and len(v):
+            v = v.sort_values("vec_id")
+            ids, bucket, b = v["vec_id"].to_numpy(), v["bucket"].to_numpy(), np.stack(v["embedding"].to_numpy())
+            first, unit, lengths = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)), _unit(b), np.sqrt((b * b).sum(axis=1))
+            bucket, low = bucket - bucket.min(), bucket.min()
+            for query, x, buckets in zip(q["vec_id"], q["embedding"], q["buckets"]):
+                visited = np.zeros(max(bucket.max(), buckets.max() - low) + 1, dtype=bool)
+                visited[buckets[buckets >= low] - low] = True
+                near = np.where(visited[bucket] & (ids != query), unit @ _unit(x[None])[0], -np.inf)
+                by_id = np.maximum.reduceat(near, first)  # an id that repeats counts once
+                least = np.partition(by_id, -k)[-k] if len(by_id) > k else -np.inf
+                at = np.flatnonzero((near >= least - 1e-9) & (near > -np.inf))
+                # Summed row by row, so that equal vectors get equal scores.
+                score = (b[at] * x).sum(axis=1) / (lengths[at] * np.sqrt((x * x).sum()))
+                best = np.lexsort((ids[at], -score))
+                best = best[np.sort(np.unique(ids[at][best], return_index=True)[1])[:k]]
+                out.append((np.full(len(best), query), ids[at][best], score[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
+
+    keys = ["table", "shelf", "q", "v"]
     found = probes.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(rank, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
