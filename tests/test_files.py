@@ -81,3 +81,17 @@ def test_csv_file_with_a_bad_date_gives_no_rows(spark, tmp_path):
     (folder / "good.csv").write_bytes(csv_bytes(good))
     (folder / "bad.csv").write_bytes(csv_bytes(bad))
     assert rows(load_checks(spark, str(folder / "*.csv"))) == expected()
+
+
+def test_each_csv_file_binds_by_its_own_header(spark, tmp_path):
+    """Made-up exports with other column orders, quotes and a line break inside fields, and an id beyond 64 bits."""
+    first = 'Date,Employee_Name,Shift,Factory,Department,Camera,Violation_Type,check_id\n2023-02-01,"said ""hi"", left",Night,1,2,C1,Compliant,7\n'
+    second = 'check_id,Department,Factory,Date,Employee_Name,Shift,Camera,Violation_Type\n99999999999999999999,4,3,2023-02-02,"Ben\nNoor",Day,C2,No Helmet\n'
+    (tmp_path / "a.csv").write_text(first)
+    (tmp_path / "b.csv").write_text(second)
+    (tmp_path / "c.csv").write_text("Date,Shift\n2023-02-01,Day\n")
+    found = load_checks(spark, str(tmp_path / "*.csv")).orderBy("check_date").collect()
+    assert [tuple(r[k] for k in KEYS) for r in found] == [
+        (7, dt.date(2023, 2, 1), 'said "hi", left', "Night", "1", "2", "C1", "Compliant"),
+        (None, dt.date(2023, 2, 2), "Ben\nNoor", "Day", "3", "4", "C2", "No Helmet"),
+    ]

@@ -296,11 +296,12 @@ def camera_unit_mismatch(df: DataFrame) -> DataFrame:
     ``1``.  Rows with a null camera, factory or department, or a camera label
     of another form, are left out.
     """
-    base = drop_null_keys(df, ["camera", "factory", "department"]).where(F.col("camera").rlike(CAMERA_LABEL))
+    base = drop_null_keys(df, ["camera", "factory", "department"])
     cam_factory = F.regexp_extract("camera", CAMERA_LABEL, 1)
     cam_dept = F.nullif(F.regexp_extract("camera", CAMERA_LABEL, 2), F.lit(""))
+    # Labels are matched once per group, not once per check.
     g = base.groupBy("camera", "factory", "department").agg(F.count(F.lit(1)).alias("checks"))
-    g = g.select("camera", "factory", "department", cam_factory.alias("camera_factory"),
+    g = g.where(F.col("camera").rlike(CAMERA_LABEL)).select("camera", "factory", "department", cam_factory.alias("camera_factory"),
                  cam_dept.alias("camera_department"), "checks")
     def as_int(c):
         return F.col(c).try_cast("bigint")

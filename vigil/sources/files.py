@@ -1,73 +1,28 @@
 """Loading check logs from files on storage: CSV, workbooks or Parquet.
 
-These readers produce the typed upload layout (``file_id, check_id,
-check_date, employee_name, shift, factory, department, camera,
-violation_type``) from paths, the way a user loads a check export:
-
-* :func:`read_checks_csv_files` uses Spark's own CSV reader, so large files
-  are split across tasks; columns bind by header name;
-* :func:`read_checks_workbooks` reads ``.xlsx`` files with the
-  ``binaryFile`` source and decodes each workbook on an executor;
-* :func:`load_checks` picks the reader by the path's case-sensitive suffix.
+:func:`load_checks` picks the reader by the path's case-sensitive suffix.  CSV exports
+and workbooks give the typed upload layout (``file_id, check_id, check_date,
+employee_name, shift, factory, department, camera, violation_type``), decoded as
+uploads are: each file whole, on an executor, with columns bound by its own header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.schema import FILE_HEADER, NULL_TOKENS
-from vigil.sources.uploads import UPLOAD_ROW_COLUMNS, accepted_rows, decode_uploads
-
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
-
-
-def _null_tokens(c: Column) -> Column:
-    return F.when(c.isin(list(NULL_TOKENS)), F.lit(None)).otherwise(c)
+from vigil.sources.uploads import accepted_rows, decode_uploads
 
 
-def text_date(c: Column) -> Column:
-    """Date of ``YYYY-MM-DD[ HH:MM:SS]`` text; null for anything else."""
-    parsed = F.coalesce(
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd")),
-    )
-    return F.when(c.rlike(DATE_TEXT), F.to_date(parsed))
+def read_check_exports(spark: SparkSession, path: str, suffix: str, sheet: str | None = None) -> DataFrame:
+    """Typed check rows of every file under ``path`` whose name ends in ``suffix``.
 
-
-def read_checks_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Typed check rows from comma-separated files with a header row.
-
-    Every field is read as text; the null tokens become null, other text is
-    kept unchanged; columns are taken by header name; ``check_id`` is null
-    when the files have no such column.  ``file_id`` is a 64-bit hash of the
-    file path.  A file holding a non-null ``Date`` that is not a valid date
-    gives no rows at all, as an upload would be rejected; the few such file
-    ids are found in the same scan's data and removed with an anti join.  A
-    header lacking a required column raises ``ValueError`` before any work
-    is done.  All files under ``path`` must share one header.
+    Files may order their columns differently.  A file that fails a test, such as one with
+    an invalid date or without a required column, gives no rows at all
+    (see :func:`vigil.sources.uploads.file_audit` for the reasons).  ``file_id`` is a 64-bit hash
+    of the file's path.  Workbooks are read from their first sheet, or from ``sheet``.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
-    missing = [h for h in FILE_HEADER if h not in raw.columns]
-    if missing:
-        raise ValueError(f"check files lack required columns: {', '.join(missing)}")
-    date = _null_tokens(F.col("Date"))
-    cols = [
-        F.xxhash64(F.input_file_name()).alias("file_id"),
-        (F.col("check_id").cast("bigint") if "check_id" in raw.columns else F.lit(None).cast("bigint")).alias("check_id"),
-        text_date(date).alias("check_date"),
-    ]
-    cols += [_null_tokens(F.col(h)).alias(name) for h, name in FILE_HEADER.items() if h != "Date"]
-    typed = raw.select(*cols, (date.isNotNull() & F.col("check_date").isNull()).alias("_bad_date"))
-    bad_files = typed.where(F.col("_bad_date")).select("file_id").distinct()
-    return typed.join(bad_files, "file_id", "left_anti").select(*UPLOAD_ROW_COLUMNS)
-
-
-def read_checks_workbooks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
-    """Typed check rows from the first sheet (or the sheet named ``sheet``) of
-    every ``.xlsx`` workbook under ``path``; workbooks that fail a test give no
-    rows (see :func:`vigil.sources.uploads.file_audit` for the reasons)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(path)
     uploads = files.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
     return accepted_rows(decode_uploads(uploads, sheet))
 
@@ -81,8 +36,7 @@ def load_checks(spark: SparkSession, path: str, sheet: str | None = None) -> Dat
     """
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    if path.endswith(".csv"):
-        return read_checks_csv_files(spark, path)
-    if path.endswith(".xlsx"):
-        return read_checks_workbooks(spark, path, sheet)
+    for suffix in (".csv", ".xlsx"):
+        if path.endswith(suffix):
+            return read_check_exports(spark, path, suffix, sheet)
     raise ValueError(f"unsupported file type: {path}")
