@@ -27,10 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.calendar import check_date, month_start, month_text, next_month_text
-from vigil.functions.measures import measures_of, pct_or_zero, per_mode, percent_text
+from vigil.functions.measures import measures_of, pct, pct_or_zero, per_mode, percent_text
 from vigil.functions.smoothing import damped_trend_fit, linear_fit
 from vigil.operators.counts import drop_null_keys
-from vigil.schema import MODES
+from vigil.schema import MODES, VIOLATION
 
 
 def monthly_measures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -53,11 +53,19 @@ def monthly_series(df: DataFrame, by: Sequence[str] = (), modes: Sequence[str] =
 
 def series_from_monthly(m: DataFrame, by: Sequence[str] = (), modes: Sequence[str] = MODES) -> DataFrame:
     """:func:`monthly_series` from monthly measures ``{*by, month, n, c}``."""
-    s = m.groupBy(*by).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
-        F.coalesce(F.sum("c"), F.lit(0)).alias("c"),
-        F.array_sort(F.collect_list(F.struct("month", "n", "c"))).alias("points"),
+    return series_from_points(
+        m.groupBy(*by).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+            F.coalesce(F.sum("c"), F.lit(0)).alias("c"),
+            F.array_sort(F.collect_list(F.struct("month", "n", "c"))).alias("points"),
+        ),
+        by,
+        modes,
     )
+
+
+def series_from_points(s: DataFrame, by: Sequence[str] = (), modes: Sequence[str] = MODES) -> DataFrame:
+    """:func:`monthly_series` from ``{*by, n, c, points}``: totals and the month-ordered measures."""
     n, c, pts = F.col("n"), F.col("c"), F.col("points")
     months = F.transform(pts, lambda p: p["month"])
     v_ys = F.transform(pts, lambda p: (p["n"] - p["c"]).cast("double") / p["n"] * F.lit(100.0))
@@ -114,6 +122,27 @@ def next_month_prediction(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def forecast_backtest(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``{mode, *by, month, months, method, prediction, actual_rate, last_rate}``.
+
+    What :func:`next_month_prediction` would have said about each month of a series from
+    its earlier months alone, beside the rate that came true and the rate of the latest
+    earlier month.  A series' first month has nothing to predict it from and is left out.
+    The log is read once; each month then gets its own short copy of the months before it.
+    """
+    history = monthly_measures(df, by).groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("month", "n", "c"))).alias("history"))
+    months_before = F.explode(F.sequence(F.lit(1), F.size("history") - 1)).alias("before")
+    cuts = history.where(F.size("history") > 1).select(*by, "history", months_before)
+    cuts = cuts.select(*by, F.slice("history", 1, F.col("before")).alias("points"), F.get("history", F.col("before")).alias("actual"))
+    total = lambda name: F.aggregate("points", F.lit(0).cast("bigint"), lambda a, p: a + p[name]).alias(name)
+    p = with_prediction(series_from_points(cuts.select(*by, "actual", total("n"), total("c"), "points"), [*by, "actual"]))
+    n, c = F.col("actual.n"), F.col("actual.c")
+    return p.select(
+        "mode", *by, month_text(F.col("actual.month")).alias("month"), F.col("n_months").alias("months"), "method", "prediction",
+        pct(F.when(F.col("mode") == VIOLATION, n - c).otherwise(c), n).alias("actual_rate"), F.element_at("ys", -1).alias("last_rate"),
+    )
+
+
 def next_month_prediction_as_written(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``{mode, *by, prediction, month}`` by the as-written dashboard formula.
 

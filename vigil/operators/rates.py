@@ -265,6 +265,24 @@ def growth_vs_baseline(df: DataFrame, previous_rate: float = 5.0) -> DataFrame:
     return g.where(n > 0).select(F.inline(F.array(*rows)))
 
 
+def landed_measures(df: DataFrame) -> DataFrame:
+    """``{month, landed_month, n, c}``: dated checks per month and month of landing, batch or stream."""
+    month, landed = month_text(F.col("check_ts")), month_text(F.col("loaded_at"))
+    return df.where(F.col("check_ts").isNotNull()).groupBy(month.alias("month"), landed.alias("landed_month")).agg(*measures_of(df, "n", "c"))
+
+
+def monthly_rate_restatements(landed: DataFrame) -> DataFrame:
+    """``{mode, month, landed_month, new_checks, total_checks, relevant_checks, rate}``.
+
+    Each month's rate as it was known at the end of every month in which some of its checks
+    landed, from :func:`landed_measures`; the last one is the month's rate of today.
+    """
+    so_far = Window.partitionBy("month").orderBy("landed_month").rowsBetween(Window.unboundedPreceding, 0)
+    known = landed.select("month", "landed_month", "n", F.sum("n").over(so_far).alias("total"), F.sum("c").over(so_far).alias("compliant"))
+    viol, comp = rate_columns(F.col("total"), F.col("compliant"))
+    new = {"new_checks": F.col("n")}
+    return per_mode(known, ["month", "landed_month"], new | viol, new | comp)
+
 
 #: Days before a day whose checks make up its camera's trailing rate.
 TRAILING_DAYS = 30

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import counts, filters, forecast, rates
+from vigil.operators import association, counts, filters, forecast, rates, risk
 from vigil.operators.filters import Filters
 from vigil.sources.checklog import dated, read_check_log, read_table, with_check_date, with_month
 
@@ -356,6 +356,27 @@ def employee_next_month_predictions(spark: SparkSession, data_dir: str) -> DataF
     return forecast.next_month_prediction(_dated(spark, data_dir), ["employee_name"])
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's past months as the forecast would have seen them, beside what came true."""
+    return forecast.forecast_backtest(_dated(spark, data_dir), ["factory", "department"])
+
+
+# -- what violations depend on -------------------------------------------------
+
+#: Checks before this day teach the risk of the checks from then on.
+RISK_SINCE = dt.date(2024, 1, 1)
+
+
+def outcome_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly violations and their kind depend on place, shift and employee."""
+    return association.outcome_association(_dated(spark, data_dir))
+
+
+def check_violation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a violation for every check since 2024, learned from the checks before."""
+    return risk.violation_risk(_dated(spark, data_dir), RISK_SINCE)
+
+
 # -- audits over time ----------------------------------------------------------
 
 def camera_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:

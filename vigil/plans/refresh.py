@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.measures import pct_or_zero
+from vigil.operators.rates import landed_measures, monthly_rate_restatements as restatements
 from vigil.session import job_folder
 from vigil.sources.checklog import read_check_log, table_path
 from vigil.streaming.refresh import (
@@ -77,3 +78,8 @@ def streaming_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         pct_or_zero(comp, total).alias("compliance_rate"),
         pct_or_zero(total - comp, total).alias("violation_rate"),
     )
+
+
+def monthly_rate_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late checks changed each month's rate after it was first reported, kept current by a stream."""
+    return restatements(_run(spark, data_dir, "landed_measures", landed_measures, ["month", "landed_month"]))
