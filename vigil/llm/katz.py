@@ -1,21 +1,23 @@
 """Score texts with a Katz backoff language model.
 
-The model is a bigram model over words and one class for all rare words:
+The model is a bigram model over all words of the training texts:
 
-* a word is common if it makes up at least COMMON_SHARE of the training tokens, so there
-  are at most 1 / COMMON_SHARE common words whatever the size of the corpus;
-* P(token | previous) is the discounted count of the pair if it was seen in training, else
-  the previous token's backoff weight times P(token);
-* a rare word's probability within its class follows its own discounted count; words never
-  seen share what the discounts leave.
+* P(word | previous) is the discounted count of the pair if it was seen in training, else
+  the previous word's backoff weight times P(word);
+* P(word) is the word's discounted count; words never seen share what the discounts leave.
 
 Discounts are Good-Turing estimates, and backoff weights are computed so that the
-probabilities after each token add up to exactly 1.
+probabilities after each word add up to exactly 1.
 
-Counts of all words and pairs lie in tables partitioned by order.  Scoring gives every task
-the common words and the frequent pairs, both bounded in number by their share.  All other
-words and pairs of a text are looked up by a join with the tables; none of their keys can be
-frequent, so the join has no hot keys.
+Counts of all words and pairs lie in tables partitioned by order.  A word's entry is the
+logarithm of P(word) times its backoff weight, and a pair's entry is what having seen the pair
+adds to that.  As each word of a text is followed by one and follows one, the score of a text is the sum
+of the entries of its words and pairs, so each is looked up by itself.
+
+Scoring gives every task the common words and the frequent pairs, both bounded in number by
+their share.  All other words and pairs of a text are looked up by a join with the tables;
+none of their keys can be frequent, so the join has no hot keys.  Where an entry is looked up
+does not change its value.
 """
 
 from __future__ import annotations
@@ -46,22 +48,42 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, bounds[1:], _END) | _WORD_KEY, bounds + np.arange(len(bounds))
 
 
+def words_before(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The word before each one; a text begins after an end."""
+    before = np.roll(keys, 1)
+    before[bounds[:-1]] = _END | _WORD_KEY
+    return before
+
+
+def pair_keys(before: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Key of each pair of words; their own keys are spread evenly already."""
+    return ((before ^ (keys << np.uint64(1))) & ~_WORD_KEY).view(np.int64)
+
+
+def _pair_key(before: Column, word: Column) -> Column:
+    """``pair_keys`` as an expression."""
+    return before.bitwiseXOR(F.shiftleft(word, 1)).bitwiseAND(F.lit((1 << 63) - 1))
+
+
 @dataclass(frozen=True)
-class Classes:
-    """The common words, sorted by key; class 0 is that of all other words."""
+class Entries:
+    """Some entries of a table, sorted by key."""
 
     keys: np.ndarray
     counts: np.ndarray
+    logp: np.ndarray
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at + 1, 0)
+    @classmethod
+    def of(cls, rows: DataFrame) -> Entries:
+        """The entries of ``rows`` and, as the last one, a key that no word or pair has."""
+        found = rows.select("key", "n", "logp").toArrow().sort_by("key")
+        last = (np.iinfo(np.int64).max, 0, 0.0)
+        return cls(*(np.append(found[c].to_numpy(), x) for c, x in zip(("key", "n", "logp"), last)))
 
-    def pairs(self, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Key of each token's class with the one before; a text begins after an end."""
-        before = np.roll(classes, 1)
-        before[bounds[:-1]] = self.of(np.array([_END | _WORD_KEY]))[0]
-        return before * (len(self.keys) + 1) + classes
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each key, and whether it is there."""
+        at = np.searchsorted(self.keys, keys)
+        return at, self.keys[at] == keys
 
 
 def discounts(seen: dict[int, int]) -> list[float]:
@@ -89,89 +111,93 @@ def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
     return {r["n"]: r["count"] for r in counts.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
 
 
-def _count(docs: DataFrame, keys_of) -> DataFrame:
-    """(key, n) over all texts; ``keys_of`` maps an array of texts to n-gram keys."""
+def _count_words(docs: DataFrame) -> DataFrame:
+    """(key, n) of all words of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch, 32 << 20):
-                keys, n = np.unique(keys_of(part["text"]), return_counts=True)
+                keys, n = np.unique(tokens(part["text"])[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _count_pairs(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """(home, before, word, n) of all pairs of all texts, dealt out by ``home``.
+
+    ``home`` is the word, or the pair's own key if the word is in ``common``, so that no home is a hot key.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(batch, 32 << 20):
+                words, bounds = tokens(part["text"])
+                before = words_before(words, bounds)
+                keys, first, n = np.unique(pair_keys(before, words), return_index=True, return_counts=True)
+                before, words = before[first].view(np.int64), words[first].view(np.int64)
+                home = np.where(np.isin(words, common), keys, words)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (home, before, words, n))], ["home", "before", "word", "n"])
+
+    pairs = docs.select("text").mapInArrow(count, "home long, before long, word long, n long")
+    return pairs.repartition("home").groupBy("home", "before", "word").agg(F.sum("n").alias("n"))
+
+
 @dataclass(frozen=True)
 class Model:
     """Stored n-gram tables and what every scoring task gets of them."""
 
+    words: DataFrame  # key, n, p, whole, backoff
     ngrams: DataFrame  # order, key, n, logp
     n_tokens: int
     n_distinct: int
-    classes: Classes
-    backoff: np.ndarray  # log10 weight after each class
-    single: np.ndarray  # log10 probability of each class by itself
-    unseen: float  # log10 probability of a word never seen, within the rare class
-    pair_keys: np.ndarray
-    pair_logp: np.ndarray
+    unseen: float  # log10 probability of a word never seen
+    common: Entries
+    frequent: Entries
 
 
 def fit(docs: DataFrame) -> Model:
     """Count the n-grams of all ``text`` of ``docs`` and derive the model; null texts count as empty."""
-    spark = docs.sparkSession
-    words = saved(_count(docs, lambda texts: tokens(texts)[0]), "word-counts")
+    words = saved(_count_words(docs), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_common = (F.col("n") >= max(1.0, COMMON_SHARE * total)) | (F.col("key") == int((_END | _WORD_KEY).view(np.int64)))
-    common = words.filter(is_common).toArrow()
-    keys, counts = common["key"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    if not len(keys):
-        keys, counts = np.array([_END | _WORD_KEY]), np.zeros(1, dtype=np.int64)
-    order = np.argsort(keys)
-    classes = Classes(keys[order], counts[order])
-    n_classes = len(keys) + 1
-
-    # One count is set aside for a word that training never saw.
-    single = np.append(total - counts.sum() + 1, classes.counts + (0 if total else 1)) / (total + 1 + (0 if total else 1))
-    rare = words.filter(~is_common)
-    rare_factors = discounts(_counts_of_counts(rare))
-    held = rare.agg(F.coalesce(F.sum(_discounted(F.col("n"), rare_factors)), F.lit(0.0))).first()[0]
-    n_rare = int(total - counts.sum())
-    rare_total = n_rare if held < n_rare - 1e-6 else n_rare + 1
-
-    def class_pairs(texts: pa.Array) -> np.ndarray:
-        keys, bounds = tokens(texts)
-        return classes.pairs(classes.of(keys), bounds)
-
-    pairs = saved(_count(docs, class_pairs), "pair-counts")
+    is_common = F.col("n") >= COMMON_SHARE * total
+    factors = discounts(_counts_of_counts(words))
+    held = words.agg(F.coalesce(F.sum(_discounted(F.col("n"), factors)), F.lit(0.0))).first()[0]
+    # One count is set aside for words that training never saw, unless the discounts leave some.
+    word_total = float(total if held < total - 1e-6 else total + 1)
+    words = words.withColumn("p", _discounted(F.col("n"), factors) / word_total)
+
+    # At most 1 / COMMON_SHARE words, so this side is bounded.
+    common = words.filter(is_common).select(F.col("key").alias("word"), F.col("p").alias("common_p"))
+    common_keys = common.select("word").toArrow()["word"].to_numpy()
+    rare = words.filter(~is_common).select(F.col("key").alias("home"), "p")
+    pairs = _count_pairs(docs, common_keys).join(rare, "home", "left").join(F.broadcast(common), "word", "left")
+    pairs = saved(pairs.select("before", "word", "n", F.coalesce("p", "common_p").alias("p")), "pair-counts")
+
     factors = discounts(_counts_of_counts(pairs))
-    # At most 1 / COMMON_SHARE classes, so this side is bounded.
-    known = F.broadcast(spark.createDataFrame(pa.table({"class": np.arange(n_classes), "p": single})))
-    after = (
-        pairs.withColumn("before", F.floor(F.col("key") / n_classes)).withColumn("class", F.col("key") % n_classes).join(known, "class")
-        .groupBy("before").agg(F.sum("n").alias("n"), F.sum(_discounted(F.col("n"), factors)).alias("kept"), F.sum("p").alias("lower"))
-    ).toArrow()
-    at = after["before"].to_numpy().astype(np.int64)
-    n, kept, lower = (after[c].to_numpy().astype(np.float64) for c in ("n", "kept", "lower"))
-    full = 1 - lower < 1e-12  # every class was seen after this one, nothing is left to back off to
-    whole = np.where(full, kept, np.where(kept < n - 1e-6, n, n + 1))
-    sums, backoff = np.ones(n_classes), np.zeros(n_classes)
-    sums[at] = whole
-    backoff[at] = np.log10(np.where(full, 1.0, (1 - kept / whole) / np.where(full, 1.0, 1 - lower)))
-
-    sizes = F.broadcast(spark.createDataFrame(pa.table({"before": np.arange(n_classes), "whole": sums})))
-    logp = lambda factors, whole: F.log10(_discounted(F.col("n"), factors) / whole)
-    pair_rows = pairs.withColumn("before", F.floor(F.col("key") / n_classes)).join(sizes, "before")
+    kept = _discounted(F.col("n"), factors)
+    after = pairs.groupBy(F.col("before").alias("key")).agg(F.sum(kept).alias("kept"), F.sum("p").alias("lower"))
+    full = 1 - F.col("lower") < 1e-12  # every word was seen after this one, nothing is left to back off to
+    whole = F.when(full, F.col("kept")).when(F.col("kept") < F.col("n") - 1e-6, F.col("n")).otherwise(F.col("n") + 1)
+    backoff = F.when(full, 0.0).otherwise(F.log10((1 - F.col("kept") / F.col("whole")) / (1 - F.col("lower"))))
+    words = words.join(after, "key").withColumn("whole", whole.cast("double")).withColumn("backoff", backoff)
+    words = saved(words.select("key", "n", "p", "whole", "backoff"), "words")
+
+    befores = words.select(F.col("key").alias("before"), "whole", "backoff", is_common.alias("common"))
+    common = F.broadcast(befores.filter("common").drop("common"))
+    gain = F.log10(kept / F.col("whole")) - F.col("backoff") - F.log10("p")
+    seen = pairs.join(common, "before").unionByName(
+        pairs.join(common.select("before"), "before", "left_anti").join(befores.filter("not common").drop("common"), "before")
+    )
     ngrams = saved(
-        rare.select(F.lit(1).alias("order"), "key", "n", logp(rare_factors, F.lit(float(rare_total))).alias("logp"))
-        .unionByName(pair_rows.select(F.lit(2).alias("order"), "key", "n", logp(factors, F.col("whole")).alias("logp"))),
+        words.select(F.lit(1).alias("order"), "key", "n", (F.log10("p") + F.col("backoff")).alias("logp"))
+        .unionByName(seen.select(F.lit(2).alias("order"), _pair_key(F.col("before"), F.col("word")).alias("key"), "n", gain.alias("logp"))),
         "ngrams", "order",
     )
-    frequent = ngrams.filter((F.col("order") == 2) & (F.col("n") >= FREQUENT_SHARE * total)).select("key", "logp").toArrow()
-    pair_keys, pair_logp = frequent["key"].to_numpy(), frequent["logp"].to_numpy()
-    order = np.argsort(pair_keys)
     return Model(
-        ngrams, total, distinct, classes, backoff, np.log10(single), float(np.log10(1 - held / rare_total) if rare_total else 0.0),
-        np.append(pair_keys[order], np.iinfo(np.int64).max), np.append(pair_logp[order], 0.0),
+        words, ngrams, total, distinct, float(np.log10(1 - held / word_total)),
+        Entries.of(ngrams.filter((F.col("order") == 1) & is_common)),
+        Entries.of(ngrams.filter((F.col("order") == 2) & (F.col("n") >= FREQUENT_SHARE * total))),
     )
 
 
@@ -182,40 +208,32 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     counts with one added to each.  A null or empty text is one end.  Rows that share a doc_id,
     or have none, count as one document: their sums add up.  Other columns are ignored.
     """
-    classes, single, backoff = model.classes, model.single, model.backoff
-    pair_keys, pair_logp, unseen = model.pair_keys, model.pair_logp, model.unseen
+    common, frequent, unseen = model.common, model.frequent, model.unseen
     by_count = float(np.log10(model.n_tokens + model.n_distinct + 1))
-    base = np.append(0.0, np.log10(classes.counts + 1) - by_count)
-    known = np.append(0, classes.counts > 0)
+    base = np.log10(common.counts + 1) - by_count
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text, what the task knows itself; per rare word or pair, its key and value if never seen."""
+        """Per text, what the task knows itself; the keys of all its other words and pairs."""
         done = 0
         for batch in batches:
             for part in portions(batch):
                 keys, bounds = tokens(part["text"])
-                group = classes.of(keys)
-                pairs = classes.pairs(group, bounds)
-                at = np.searchsorted(pair_keys, pairs)
-                frequent = pair_keys[at] == pairs
-                otherwise = backoff[pairs // (len(classes.keys) + 1)] + single[group]
-                rare = group == 0
+                pairs = pair_keys(words_before(keys, bounds), keys)
+                keys = keys.view(np.int64)
+                (word, is_common), (pair, is_frequent) = common.find(keys), frequent.find(pairs)
+                score = np.where(is_common, common.logp[word], 0.0) + np.where(is_frequent, frequent.logp[pair], 0.0)
                 text = np.repeat(np.arange(len(part)), np.diff(bounds))
-                ask = np.concatenate([np.flatnonzero(rare), np.flatnonzero(~frequent)])
-                asked = np.concatenate([keys[rare].view(np.int64), pairs[~frequent]])
-                value = np.concatenate([np.full(rare.sum(), unseen), otherwise[~frequent]])
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in (known[group], base[group], np.where(frequent, pair_logp[at], np.float64(0)))]
+                ask = np.concatenate([text[~is_common], text[~is_frequent]])
+                asked = np.concatenate([keys[~is_common], pairs[~is_frequent]])
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in (is_common.astype(np.int64), np.where(is_common, base[word], 0.0), score)]
                 whole = pa.StructArray.from_arrays([pa.array(np.diff(bounds)), *map(pa.array, sums)], ["n_tokens", "n_known", "base", "score"])
                 own = (1 << 62) + done + np.arange(len(part))  # in no table; spreads the texts over the join
                 done += len(part)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(own), pa.nulls(len(part), pa.float32()), whole], ["doc_id", "key", "value", "whole"])
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(text[ask])), pa.array(asked), pa.array(value.astype(np.float32)), pa.nulls(len(ask), whole.type)],
-                    ["doc_id", "key", "value", "whole"],
-                )
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(own), whole], ["doc_id", "key", "whole"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(ask)), pa.array(asked), pa.nulls(len(ask), whole.type)], ["doc_id", "key", "whole"])
 
-    schema = f"doc_id {id_type}, key long, value float, whole struct<n_tokens:long,n_known:long,base:double,score:double>"
+    schema = f"doc_id {id_type}, key long, whole struct<n_tokens:long,n_known:long,base:double,score:double>"
     is_word = F.col("key") < 0
     zero = F.lit(0.0)
     return (
@@ -225,6 +243,6 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             F.sum("whole.n_tokens").alias("n_tokens"),
             F.sum(F.coalesce("whole.n_known", (is_word & F.col("n").isNotNull()).cast("long"))).alias("n_known"),
             F.sum(F.coalesce("whole.base", F.when(is_word, F.log10(F.coalesce("n", F.lit(0)) + 1) - by_count), zero)).alias("base_score"),
-            F.sum(F.coalesce("whole.score", "logp", "value", zero)).alias("score"),
+            F.sum(F.coalesce("whole.score", "logp", F.when(is_word, F.lit(unseen)), zero)).alias("score"),
         )
     )
