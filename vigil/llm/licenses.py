@@ -2,8 +2,8 @@
 
 A generalised suffix automaton holds every run of words of every licence template.
 Texts are streamed through it word by word; at each word it knows the longest run that
-ends there and stands in some template (the matching statistics), in memory that depends
-on the templates alone.  Long matches that follow each other in the text and in a template
+ends there and stands in some template (the matching statistics), and from it the longest
+run of each template, in memory that depends on the templates alone.  Long matches that follow each other in the text and in a template
 are chained, and a template of which enough is covered counts as found.
 """
 
@@ -89,6 +89,10 @@ class Automaton:
                 found += [own[state]] if state in own else []
                 state = self.link[state]
             self.phrases.append(tuple(found))
+        # Templates that hold a run of a state, with the state of the longest such run.
+        self.held: list[dict[int, int]] = [{} for _ in self.size]
+        for state in sorted(range(1, len(self.size)), key=lambda s: self.size[s]):
+            self.held[state] = self.held[self.link[state]] | {k: state for k, _ in self.ends[state] if k >= self.n_phrases}
 
     def _state(self, run: Iterator[bytes]) -> int:
         state = 0
@@ -132,45 +136,56 @@ class Automaton:
         found: list[tuple[str, int]] = []
         chains: dict[int, list[tuple[int, int, int, int]]] = {}
         for word in words(text):
+            before = state, length
             if word in step[state]:
                 state = step[state][word]
                 length += 1
             elif state:
-                self._chain(chains, n, length, state)
                 while state and word not in step[state]:
                     state = link[state]
                 length = size[state]
                 if word in step[state]:
                     state = step[state][word]
                     length += 1
+            if before[1] >= LEAST_MATCH:
+                self._chain(chains, n, *before, state, length)
             n += 1
             for k in phrases[state]:
                 if length >= self.lengths[k]:
                     found.append((self.labels[k], n - self.lengths[k]))
-        self._chain(chains, n, length, state)
+        self._chain(chains, n, state, length, 0, 0)
         spans = [Span(self.labels[k], a, b, c / self.lengths[k]) for k, rows in chains.items() for a, b, _, c in rows]
         return n, found, sorted((s for s in spans if s.covered >= LEAST_COVERED), key=lambda s: (s.start, s.label))
 
-    def _chain(self, chains: dict[int, list[tuple[int, int, int, int]]], end: int, length: int, state: int) -> None:
-        """Add a match that ends before word ``end`` to the last chain of each template it stands in.
+    def _longest(self, k: int, state: int, length: int) -> int:
+        """Words of the longest run of template ``k`` that ends a match of ``length`` words in ``state``."""
+        own = self.held[state].get(k, 0)
+        return length if own == state else self.size[own]
 
+    def _chain(self, chains: dict[int, list[tuple[int, int, int, int]]], end: int, state: int, length: int, then: int, longer: int) -> None:
+        """Add the matches that end before word ``end`` to the last chain of their templates.
+
+        ``state`` and ``length`` are those before that word, ``then`` and ``longer`` those after it: a template's
+        match ends where its longest run does not grow, also if another template's goes on.
         A chain is (start, end) in the text, its end in the template, and the words covered.
         """
-        if length < LEAST_MATCH:
-            return
-        for k, at in sorted(self.ends[state]):
-            if k < self.n_phrases:
+        for k, own in self.held[state].items():
+            run = self._longest(k, state, length)
+            if run < LEAST_MATCH or self._longest(k, then, longer) == run + 1:
                 continue
-            rows = chains.setdefault(k, [])
-            if rows:
-                first, last, reached, covered = rows[-1]
-                fresh = min(length, at - reached)
-                if fresh > 0 and end - length - last <= MOST_GAP and end > last:
-                    rows[-1] = (first, end, at, covered + fresh)
-                    continue
-                if covered < LEAST_COVERED * self.lengths[k]:
-                    rows.pop()  # a chain that broke off too early
-            rows.append((end - length, end, at, length))
+            for at in sorted(at for j, at in self.ends[own] if j == k):
+                self._add_match(chains.setdefault(k, []), k, end, run, at)
+
+    def _add_match(self, rows: list[tuple[int, int, int, int]], k: int, end: int, length: int, at: int) -> None:
+        if rows:
+            first, last, reached, covered = rows[-1]
+            fresh = min(length, at - reached)
+            if fresh > 0 and end - length - last <= MOST_GAP and end > last:
+                rows[-1] = (first, end, at, covered + fresh)
+                return
+            if covered < LEAST_COVERED * self.lengths[k]:
+                rows.pop()  # a chain that broke off too early
+        rows.append((end - length, end, at, length))
 
 
 _FOUND = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64())]))
