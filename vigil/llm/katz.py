@@ -228,7 +228,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
                 asked = np.concatenate([keys[~is_common], pairs[~is_frequent]])
                 sums = [np.add.reduceat(x, bounds[:-1]) for x in (is_common.astype(np.int64), np.where(is_common, base[word], 0.0), score)]
                 whole = pa.StructArray.from_arrays([pa.array(np.diff(bounds)), *map(pa.array, sums)], ["n_tokens", "n_known", "base", "score"])
-                own = (1 << 62) + done + np.arange(len(part))  # in no table; spreads the texts over the join
+                own = (1 << 62) + done + np.arange(len(part))  # spreads the texts over the join
                 done += len(part)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(own), whole], ["doc_id", "key", "whole"])
                 yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(ask)), pa.array(asked), pa.nulls(len(ask), whole.type)], ["doc_id", "key", "whole"])

@@ -30,12 +30,22 @@ class Rule:
     least: int = 0
 
 
+#: A line break as such or as an escape, with the blanks around it.
+_BREAK = r"(?:\s|\\[nr])"
+#: A private key from its first line to its last, whatever quotes or indents its lines.  If the last
+#: line is missing, the key ends with its headers and lines of base64.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}++[A-Za-z-]++:[^\r\n\\]*+)*+(?:{_BREAK}*+[A-Za-z0-9+/]{{16,}}+=*+)*+(?:(?<=[A-Za-z0-9+/]{{16}}){_BREAK}++[A-Za-z0-9+/]++=*+(?![^\r\n\\]))?+)"
+)
+
 #: The first three are the base kinds; their order decides ties of position.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", least=18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("hub_token", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
