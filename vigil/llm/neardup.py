@@ -11,9 +11,10 @@
    similarity and skipped if they are connected already, so a group of near copies costs about
    one comparison of sets for each of its texts, not one for each pair.
 
-Clusters of any size are handled in blocks of BLOCK texts.  Blocks are dealt anew once, and the
-texts that are still outside their cluster's largest group then visit all blocks, so no link
-between two groups is missed.
+Clusters of any size are handled in blocks of about BLOCK texts.  Blocks are dealt anew once.  The
+texts that are still outside their cluster's largest group then get blocks of their own, and each of
+these meets every other block of the cluster, two at a time, so no link between two groups is missed
+and no task holds more than two blocks, however loosely a cluster hangs together.
 """
 
 from __future__ import annotations
@@ -183,7 +184,8 @@ def components(links: DataFrame) -> DataFrame:
 def _set_links(rows: DataFrame, percent: int) -> DataFrame:
     """Confirmed links that connect different groups, in each (cluster, block) of ``rows``.
 
-    ``rows`` has node, group, n, sketch and shingles; nodes of one group are connected already.
+    ``rows`` has node, group, side, sketch and shingles; nodes of one group are connected already.
+    Where two sides meet, only nodes of different sides are compared.
     """
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
@@ -191,12 +193,14 @@ def _set_links(rows: DataFrame, percent: int) -> DataFrame:
         sets = [np.frombuffer(s, dtype=np.uint64) for s in block["shingles"]]
         sketch = np.frombuffer(b"".join(block["sketch"]), dtype=np.uint64).reshape(len(block), -1)
         sizes = np.array([len(s) for s in sets])
+        side = block["side"].to_numpy()
+        one_side = side.min() == side.max()
         first, second, alike = [], [], []
         for i in range(len(block) - 1):
             close = estimate(sketch[i], sketch[i + 1 :])
             size = sizes[i + 1 :]
             fits = 100 * np.minimum(size, sizes[i]) >= percent * np.maximum(size, sizes[i])
-            at = np.flatnonzero((close >= percent / 100 - MARGIN) & fits & (group[i + 1 :] != group[i]))
+            at = np.flatnonzero((close >= percent / 100 - MARGIN) & fits & (group[i + 1 :] != group[i]) & (one_side | (side[i + 1 :] != side[i])))
             first.append(np.full(len(at), i))
             second.append(at + i + 1)
             alike.append(close[at])
@@ -220,7 +224,7 @@ def _set_links(rows: DataFrame, percent: int) -> DataFrame:
                         out.append((node[x], node[y]))
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    return rows.select("cluster", "block", "node", "group", "sketch", "shingles").groupBy("cluster", "block").applyInPandas(link, "a long, b long")
+    return rows.select("cluster", "block", "node", "group", "side", "sketch", "shingles").groupBy("cluster", "block").applyInPandas(link, "a long, b long")
 
 
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -234,7 +238,7 @@ def _confirmed(members: DataFrame, percent: int) -> DataFrame:
     sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     sizes = saved(sizes, "cluster-sizes")
     block = lambda deal: F.pmod(F.xxhash64("node", F.lit(deal)), F.col("blocks")).cast("int")
-    members = members.join(small(sizes), "cluster")
+    members = members.join(small(sizes), "cluster").withColumn("side", F.lit(0))
     links = saved(_set_links(members.withColumn("group", F.col("node")).withColumn("block", block(0)), percent), "set-links")
     large = members.filter("blocks > 1")
     if sizes.filter("blocks > 1").isEmpty():
@@ -242,14 +246,20 @@ def _confirmed(members: DataFrame, percent: int) -> DataFrame:
     # Deal the blocks anew, which joins the parts of a group that lay in different blocks.
     again = _set_links(_grouped(large, links).withColumn("block", block(1)), percent)
     links = saved(links.union(again), "set-links")
-    # Whoever is not in a cluster's largest group now visits all of its blocks.
+    # Whoever is not in a cluster's largest group now moves to blocks that meet all others.
     grouped = saved(_grouped(large, links), "grouped")
     counts = grouped.groupBy("cluster", "group").count()
-    main = counts.groupBy("cluster").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
-    grouped = grouped.join(small(main), "cluster")
-    home = block(0)
-    visits = F.when(F.col("group") == F.col("main"), F.array(home)).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return links.union(_set_links(grouped.withColumn("block", F.explode(visits)), percent))
+    main = counts.groupBy("cluster").agg(
+        F.max_by("group", F.struct("count", "group")).alias("main"),
+        F.ceil(F.max("count") / BLOCK).cast("int").alias("inner"), F.ceil((F.sum("count") - F.max("count")) / BLOCK).cast("int").alias("outer"),
+    )
+    grouped = grouped.join(small(main), "cluster").filter("outer > 0")
+    inside = F.col("group") == F.col("main")
+    deal = F.xxhash64("node", F.lit(2))
+    home = F.when(inside, F.pmod(deal, F.col("inner"))).otherwise(F.col("inner") + F.pmod(deal, F.col("outer"))).cast("int")
+    others = F.sequence(F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    meetings = grouped.withColumn("side", home).withColumn("other", F.explode(others))
+    return links.union(_set_links(meetings.withColumn("block", F.struct(F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"))), percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = SIMILAR_PERCENT) -> DataFrame:
