@@ -22,6 +22,7 @@ from vigil.llm.private import KINDS, scan_private
 from vigil.llm.secrets import BASE_KINDS, scan_secrets
 from vigil.llm.toxicity import fit, score_texts
 from vigil.llm.urls import judge_urls
+from vigil.llm.vectorgroups import group_vectors
 
 #: Tokenizer file in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -122,6 +123,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
 
 
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label whose cosine is at least 0.98."""
+    return group_vectors(table(spark, data_dir, "embeddings"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
