@@ -24,3 +24,15 @@ def month_text(date: Column) -> Column:
 def next_month_text(month_first_day: Column) -> Column:
     """``'YYYY-MM'`` of the calendar month after the given month."""
     return month_text(F.add_months(month_first_day, 1))
+
+
+def micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 to a time stamp without time zone."""
+    since = (ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("interval second")
+    return (since.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def from_micros(value: Column) -> Column:
+    """The time stamp that :func:`micros` turns into ``value``."""
+    seconds = (value.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

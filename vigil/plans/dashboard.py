@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import association, counts, filters, forecast, rates, risk
+from vigil.operators import association, changepoints, counts, filters, forecast, patterns, rates, repeats, risk
 from vigil.operators.filters import Filters
 from vigil.sources.checklog import dated, read_check_log, read_table, with_check_date, with_month
 
@@ -387,3 +387,20 @@ def camera_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def shift_hour_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks whose hour lies outside the hours of their shift."""
     return counts.shift_hour_mismatch(_log(spark, data_dir), read_table(spark, data_dir, "shift_schedule"))
+
+
+# -- where and when violations gather ------------------------------------------
+
+def rate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a unit's violation rate kept its level, split where it shifted."""
+    return changepoints.rate_change_points(_dated(spark, data_dir))
+
+
+def violation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of employee, shift, place and camera at which most checks end in a violation."""
+    return patterns.violation_patterns(_dated(spark, data_dir))
+
+
+def repeat_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation beside the same employee's previous one."""
+    return repeats.repeat_violations(_log(spark, data_dir))

@@ -21,26 +21,22 @@ from pyspark.sql.utils import AnalysisException
 
 from vigil.session import job_folder
 from vigil.sources.checklog import read_table, table_path
-from vigil.sources.uploads import UPLOAD_ROW_COLUMNS, accepted_rows, decode_uploads, file_audit
-
-
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_uploads(read_table(spark, data_dir, "upload_files"))
+from vigil.sources.uploads import UPLOAD_ROW_COLUMNS, accepted_rows, decode_uploads, file_audit, of_kind
 
 
 def read_checks_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed check rows of every accepted ``.csv`` upload."""
-    return accepted_rows(_decoded(spark, data_dir), "csv")
+    return accepted_rows(decode_uploads(of_kind(read_table(spark, data_dir, "upload_files"), "csv")))
 
 
 def read_checks_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed check rows of every accepted ``.xlsx`` upload (first sheet)."""
-    return accepted_rows(_decoded(spark, data_dir), "xlsx")
+    return accepted_rows(decode_uploads(of_kind(read_table(spark, data_dir, "upload_files"), "xlsx")))
 
 
 def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict, reason and data-row count of every upload."""
-    return file_audit(_decoded(spark, data_dir))
+    return file_audit(decode_uploads(read_table(spark, data_dir, "upload_files")))
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:

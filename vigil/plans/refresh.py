@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.measures import pct_or_zero
 from vigil.operators.rates import landed_measures, monthly_rate_restatements as restatements
+from vigil.operators.silence import camera_times, silences
 from vigil.session import job_folder
 from vigil.sources.checklog import read_check_log, table_path
 from vigil.streaming.refresh import (
@@ -83,3 +84,8 @@ def streaming_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_rate_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late checks changed each month's rate after it was first reported, kept current by a stream."""
     return restatements(_run(spark, data_dir, "landed_measures", landed_measures, ["month", "landed_month"]))
+
+
+def silent_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of cameras, past and lasting, from check times kept current by a stream."""
+    return silences(_run(spark, data_dir, "camera_times", camera_times, ["camera", "check_date"], rocksdb=True))

@@ -19,6 +19,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import math
 import re
 import sys
 import zipfile
@@ -28,9 +29,10 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Header names a check file must carry, and the optional id column.
+# Header names a check file must carry, and the optional columns.
 REQUIRED_HEADER = ("Date", "Employee_Name", "Shift", "Factory", "Department", "Camera", "Violation_Type")
 ID_HEADER = "check_id"
+NOTES_HEADER = "Notes"
 
 # Field values that stand for a missing value.
 NULL_TOKENS = frozenset({"", "NA", "N/A", "null", "None", "nan"})
@@ -222,6 +224,8 @@ def read_xlsx_table(content: bytes, sheet: str | None = None) -> list[list]:
                     value = DateCell(dt.date.fromisoformat(v.text[:10]))
                 else:
                     num = float(v.text)
+                    if not math.isfinite(num):
+                        raise Rejected("unreadable")
                     style = int(c.get("s", "0"))
                     value = DateCell(serial_to_date(num, date1904)) if style in date_styles else num
                 cells[idx] = value
@@ -278,7 +282,7 @@ def decode_file(name: str, content: bytes, sheet: str | None = None) -> tuple[st
     (a workbook without that sheet is unreadable).
 
     Each row maps ``check_id, check_date, employee_name, shift, factory,
-    department, camera, violation_type`` to its value.
+    department, camera, violation_type, notes`` to its value.
     """
     kind = file_kind(name)
     if kind is None:
@@ -288,7 +292,7 @@ def decode_file(name: str, content: bytes, sheet: str | None = None) -> tuple[st
         header = [_as_text(h) for h in table[0]]
         if any(h not in header for h in REQUIRED_HEADER):
             raise Rejected("missing_columns")
-        pos = {h: header.index(h) for h in (*REQUIRED_HEADER, ID_HEADER) if h in header}
+        pos = {h: header.index(h) for h in (*REQUIRED_HEADER, ID_HEADER, NOTES_HEADER) if h in header}
         out = []
         for raw in table[1:]:
             def field(h):
@@ -316,6 +320,7 @@ def decode_file(name: str, content: bytes, sheet: str | None = None) -> tuple[st
                     "department": _as_text(field("Department")),
                     "camera": _as_text(field("Camera")),
                     "violation_type": _as_text(field("Violation_Type")),
+                    "notes": _as_text(field(NOTES_HEADER)),
                 }
             )
     except Rejected as r:

@@ -48,6 +48,7 @@ DECODED_SCHEMA = T.StructType(
         T.StructField("department", T.StringType()),
         T.StructField("camera", T.StringType()),
         T.StructField("violation_type", T.StringType()),
+        T.StructField("notes", T.StringType()),
     ]
 )
 
@@ -96,6 +97,11 @@ def _decode_batches(batches: Iterator[pd.DataFrame], sheet: str | None = None) -
         yield _frame(buf)
 
 
+def of_kind(uploads: DataFrame, kind: str) -> DataFrame:
+    """The files of one kind (csv, xlsx) by name, so that no other file is decoded."""
+    return uploads.where(F.col("file_name").endswith(f".{kind}"))
+
+
 def decode_uploads(uploads: DataFrame, sheet: str | None = None) -> DataFrame:
     """Decode every uploaded file; see the module docstring for the layout.
 
@@ -114,9 +120,7 @@ def file_audit(decoded: DataFrame) -> DataFrame:
     return decoded.where(first).select("file_id", "file_name", "status", "reason", "data_rows")
 
 
-def accepted_rows(decoded: DataFrame, kind: str | None = None) -> DataFrame:
-    """Typed check rows of accepted files, optionally of one kind (csv, xlsx)."""
+def accepted_rows(decoded: DataFrame) -> DataFrame:
+    """Typed check rows of accepted files."""
     rows = decoded.where((F.col("status") == "accepted") & F.col("row_no").isNotNull())
-    if kind is not None:
-        rows = rows.where(F.col("kind") == kind)
     return rows.select(*UPLOAD_ROW_COLUMNS)
