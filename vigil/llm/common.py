@@ -11,8 +11,12 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from vigil.session import checkpoint_root
 
-#: The most rows that a broadcast side may hold; a longer one is joined by shuffling.
+#: The most rows, or elements of arrays in them, that a broadcast side may hold; a longer one is joined by shuffling.
 BROADCAST_ROWS = 1_000_000
+#: Matches of one text that are placed at a time.
+PART = 256
+
+_SPAN = "struct<start:int,end:int,match:string>"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,9 +44,10 @@ def saved(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcasting if it is short enough, else as it is."""
-    return F.broadcast(df) if df.count() <= most else df
+def small(df: DataFrame, arrays: str | None = None) -> DataFrame:
+    """``df`` marked for broadcasting if it has few rows, and few elements in its column ``arrays``; else as it is."""
+    size = F.count("*") if arrays is None else F.coalesce(F.sum(F.greatest(F.size(arrays), F.lit(1))), F.lit(0))
+    return F.broadcast(df) if df.agg(size).first()[0] <= BROADCAST_ROWS else df
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -58,16 +63,25 @@ def find_spans(text: Column, pattern: str) -> Column:
     """
     gaps = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("spans"))
-
-    def step(seen: Column, x: Column) -> Column:
-        begin = seen["at"] + F.length(x["gap"])
-        end = begin + F.length(x["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), x["match"].alias("match"))
-        return F.struct(end.alias("at"), F.array_append(seen["spans"], span).alias("spans"))
-
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    return F.aggregate(pairs, start, step, lambda seen: seen["spans"])
+    length = lambda x: F.length(x["gap"]) + F.length(x["match"])
+    begin = lambda at, kind: F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+    add = lambda seen, at, value: F.struct(at.alias("at"), F.array_append(seen["out"], value).alias("out"))
+
+    def place(seen: Column, x: Column) -> Column:
+        start, end = seen["at"] + F.length(x["gap"]), seen["at"] + length(x)
+        return add(seen, end, F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match")))
+
+    def in_parts(pairs: Column) -> Column:
+        """Appending copies an array, so many matches are placed in parts of PART matches."""
+        parts = F.transform(F.sequence(F.lit(0), F.size(pairs) - 1, F.lit(PART)), lambda at: F.slice(pairs, at + 1, F.lit(PART)))
+        total = lambda part: F.aggregate(part, F.lit(0), lambda n, x: n + length(x))
+        starts = lambda parts: F.aggregate(parts, begin(F.lit(0), "int"), lambda seen, part: add(seen, seen["at"] + total(part), seen["at"]), lambda seen: seen["out"])
+        spans = lambda part, at: F.aggregate(part, begin(at, _SPAN), place, lambda seen: seen["out"])
+        return bound(parts, lambda parts: F.flatten(F.zip_with(parts, starts(parts), spans)))
+
+    few = lambda pairs: F.aggregate(pairs, begin(F.lit(0), _SPAN), place, lambda seen: seen["out"])
+    return bound(pairs, lambda pairs: F.when(F.size(pairs) <= PART, few(pairs)).otherwise(in_parts(pairs)))
 
 
 def spans_text(spans: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from vigil.llm.common import with_field
+from vigil.llm.common import saved, with_field
 from vigil.llm.words import mix
 
 SIZES = (3, 4, 5)
@@ -88,10 +88,11 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, share: float, steps: int =
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Model:
     """Fit on at most ``per_label`` texts of each label, chosen by a hash of their ids.
 
-    ``labels`` has doc_id and toxic (0 or 1); other values and null ids are left out.
+    ``labels`` has doc_id and toxic (0 or 1); other values, null ids and labels of texts that are not
+    in ``docs`` are left out, also where the share of toxic texts is taken.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id is not null")
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = saved(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi"), "known-labels")
     n, n_toxic = known.filter("toxic in (0, 1)").agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = (n_toxic + 0.5) / (n + 1)
     parts = [known.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for k in (0, 1)]
