@@ -17,7 +17,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import find_spans, fold_case, mask_spans, small
+from vigil.llm.common import find_spans, fold_case, mask_spans, saved, small
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, into: str = "se
     has no spans.  Rows that share a doc_id are each searched on their own, as are rows
     whose doc_id is null.  All columns stay; one named ``into`` is replaced.
     """
-    candidates = candidate_rules(docs, rules)
+    candidates = saved(candidate_rules(docs, rules), "secret-candidates")
     found = small(candidates.select(F.col("doc_id").alias("__doc"), F.col("kinds").alias("__kinds")))
     text = F.coalesce(F.col("text"), F.lit(""))
     nothing = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,mask:string>>")
