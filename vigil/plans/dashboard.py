@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import association, changepoints, counts, filters, forecast, patterns, rates, repeats, risk
+from vigil.operators import association, changepoints, counts, filters, forecast, labels, patterns, rates, reconcile, repeats, risk, unusual
 from vigil.operators.filters import Filters
 from vigil.sources.checklog import dated, read_check_log, read_table, with_check_date, with_month
 
@@ -404,3 +404,18 @@ def violation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation beside the same employee's previous one."""
     return repeats.repeat_violations(_log(spark, data_dir))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a factory logged far more or fewer checks or violations than usual."""
+    return unusual.unusual_days(_log(spark, data_dir))
+
+
+def consistent_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-month forecasts of units, factories and the whole that agree with each other."""
+    return reconcile.consistent_forecasts(_dated(spark, data_dir))
+
+
+def misspelt_employee_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of employee labels that differ by one or two typing errors."""
+    return labels.misspelt_labels(_log(spark, data_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.zones import mode_zone
-from vigil.operators import counts, filters, forecast, rates
+from vigil.operators import counts, filters, forecast, rates, reach
 from vigil.operators.cube import EMPLOYEE_LABELS, UNIT_LABELS, check_cube
 from vigil.operators.views import view_filters
 from vigil.schema import COMPLIANCE, UNIT_TARGETS, VIOLATION
@@ -72,6 +72,13 @@ def unit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def employee_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a sketch of each day's employees per factory; return the counts of the last day, week, month and year."""
+    path = os.path.join(job_folder(spark, "employee_sketches", data_dir), "table")
+    reach.employee_sketches(with_check_date(read_check_log(spark, data_dir))).write.mode("overwrite").parquet(path)
+    return reach.employee_reach(spark.read.parquet(path))
+
+
 def page_tables(
     log: DataFrame, flt: filters.Filters, cubes: dict[str, DataFrame] | None = None, names=None
 ) -> dict[str, DataFrame]:
