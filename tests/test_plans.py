@@ -64,3 +64,15 @@ def test_saved_views_join_checks_by_hash_not_by_pairs(spark, sf001):
     assert sum(o.startswith("BroadcastNestedLoopJoin") for o in ops) <= 1
     scans = [line for line in plan(job("kpi_by_saved_filter")(spark, sf001)).splitlines() if "ppe_checks.parquet" in line]
     assert len(scans) == 1
+
+
+def test_saved_views_count_the_log_before_they_move_it(spark, sf001):
+    """Below the first exchange over the log there is an aggregate, so no check is shuffled by itself."""
+    from vigil.operators.views import view_monthly_measures
+    from vigil.sources.checklog import read_table
+
+    df = view_monthly_measures(read_table(spark, sf001, "ppe_checks"), read_table(spark, sf001, "saved_filters"))
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(k for k, line in enumerate(lines) if "FileScan" in line and "check_ts" in line)
+    above = [line for line in reversed(lines[:scan]) if "Exchange" in line or "Aggregate" in line]
+    assert "HashAggregate" in above[0] and "partial_count" in above[0]

@@ -6,8 +6,8 @@ each view is indexed by one *driver* dimension - the most selective of its
 lists that restricts anything - and each check is matched only with the
 views whose driver list holds the check's value there:
 
-1. the log is scanned once; each check is expanded in the same stage into
-   its six (dimension, value) pairs;
+1. the log is scanned once and checks of one day with equal labels are counted
+   together; each such group is expanded into its six (dimension, value) pairs;
 2. a hash join on (dimension, value), null-safe so that a listed null matches
    a null value, against the view index yields candidate (view, check) pairs,
    only views that can keep the check;
@@ -32,7 +32,6 @@ from vigil.functions.calendar import check_date, month_start
 from vigil.functions.measures import is_compliant, pct_or_zero
 from vigil.operators.forecast import series_from_monthly, with_prediction
 from vigil.schema import DIMENSIONS
-from vigil.session import spread
 
 # The list column of a saved view that restricts each dimension.
 VIEW_LISTS = {
@@ -118,7 +117,7 @@ def view_monthly_measures(checks: DataFrame, views: DataFrame) -> DataFrame:
     """``{v_filter_id, v_mode, month, n, c}``: measures of each view's kept
     checks per calendar month (``month`` is the month's first day).
 
-    One scan: every check yields its six (dimension, value) pairs plus a day
+    One scan: every group of equal checks yields its six (dimension, value) pairs plus a day
     marker; the pairs meet the view index in a left hash join, and a single
     aggregate counts both the kept (view, month) pairs and the checks per day.
     The per-day counts serve the views without lists.  The plan is a single
@@ -128,12 +127,13 @@ def view_monthly_measures(checks: DataFrame, views: DataFrame) -> DataFrame:
     if index.count() <= MAX_BROADCAST_ENTRIES:
         index = F.broadcast(index)
     small_open = open_views.count() <= MAX_BROADCAST_ENTRIES
-    dated = checks.where(F.col("check_ts").isNotNull()).select(*DIMENSIONS, check_date().alias("check_date"))
-    dated = spread(dated)
+    # Checks of one day with the same labels are kept by the same views, so they are matched once.
+    dated = checks.where(F.col("check_ts").isNotNull()).groupBy(*DIMENSIONS, check_date().alias("check_date"))
+    alike = dated.agg(F.count(F.lit(1)).alias("checks"))
 
     keys = [F.struct(F.lit(d).alias("dim"), F.col(d).cast("string").alias("value")) for d in DIMENSIONS]
     day = F.struct(F.lit(DAY_MARKER).alias("dim"), F.lit(None).cast("string").alias("value"))
-    expanded = dated.select("*", F.inline(F.array(*keys, day)))
+    expanded = alike.select("*", F.inline(F.array(*keys, day)))
     on = (F.col("dim") == F.col("v_driver")) & F.col("value").eqNullSafe(F.col("v_value"))
     joined = expanded.join(index, on, "left")
     is_day = F.col("dim") == F.lit(DAY_MARKER)
@@ -144,8 +144,8 @@ def view_monthly_measures(checks: DataFrame, views: DataFrame) -> DataFrame:
         month_start(F.col("check_date")).alias("month"),
         F.when(is_day, F.col("check_date")).alias("day"),
     ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(is_compliant()).alias("c"),
+        F.sum("checks").alias("n"),
+        F.sum(F.when(is_compliant(), F.col("checks")).otherwise(0)).alias("c"),
         F.max(is_day).alias("is_day"),
     )
     # Day rows also serve the views without lists: a left join attaches every

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import association, changepoints, counts, filters, forecast, labels, patterns, rates, reconcile, repeats, risk, unusual
+from vigil.operators import association, changepoints, counts, drivers, filters, forecast, labels, patterns, rates, reconcile, repeats, risk, unusual
 from vigil.operators.filters import Filters
 from vigil.sources.checklog import dated, read_check_log, read_table, with_check_date, with_month
 
@@ -419,3 +419,8 @@ def consistent_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def misspelt_employee_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of employee labels that differ by one or two typing errors."""
     return labels.misspelt_labels(_log(spark, data_dir))
+
+
+def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each unit's own rate and its share of checks added to each month's change of the overall rate."""
+    return drivers.growth_drivers(_log(spark, data_dir))

@@ -17,10 +17,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from vigil.session import job_folder
-from vigil.sources.checklog import read_table, table_path
+from vigil.sources.checklog import read_or_none, read_table, table_path
 from vigil.sources.uploads import UPLOAD_ROW_COLUMNS, accepted_rows, decode_uploads, file_audit, of_kind
 
 
@@ -39,19 +38,9 @@ def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audit(decode_uploads(read_table(spark, data_dir, "upload_files")))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def read_committed(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Rows of ``folder/name`` (``checks`` or ``files``) from runs that ended well; None before the first."""
-    commits, rows = (_read_or_none(spark, os.path.join(folder, n)) for n in ("commits", name))
+    commits, rows = (read_or_none(spark, os.path.join(folder, n)) for n in ("commits", name))
     if commits is None or rows is None:
         return None
     return rows.join(commits.select("run").distinct(), "run", "left_semi")

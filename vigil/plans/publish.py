@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.zones import mode_zone
-from vigil.operators import counts, filters, forecast, rates, reach
+from vigil.operators import cleaning, counts, filters, forecast, rates, reach
 from vigil.operators.cube import EMPLOYEE_LABELS, UNIT_LABELS, check_cube
 from vigil.operators.views import view_filters
 from vigil.schema import COMPLIANCE, UNIT_TARGETS, VIOLATION
@@ -28,6 +28,7 @@ from vigil.sources.checklog import (
     with_check_date,
     write_conformed_log,
 )
+from vigil.sources.uploads import accepted_rows, decode_uploads
 
 CONFORMED_COLUMNS = (
     "check_id", "check_date", "employee_name", "shift", "factory",
@@ -72,6 +73,22 @@ def unit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def clean_check_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log without copies and with one spelling per label, and the checks without a usable time apart; return the former."""
+    folder, log = job_folder(spark, "clean_log", data_dir), read_check_log(spark, data_dir)
+    cleaning.without_usable_time(log).write.mode("overwrite").parquet(os.path.join(folder, "without_time"))
+    cleaning.clean_checks(log).write.mode("overwrite").parquet(os.path.join(folder, "table"))
+    return spark.read.parquet(os.path.join(folder, "table"))
+
+
+def merge_uploads_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log and all accepted uploads as one log that counts each check once; return it."""
+    path = os.path.join(job_folder(spark, "merged_log", data_dir), "table")
+    uploads = accepted_rows(decode_uploads(read_table(spark, data_dir, "upload_files")))
+    cleaning.merge_sources(read_check_log(spark, data_dir), uploads).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def employee_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sketch of each day's employees per factory; return the counts of the last day, week, month and year."""
     path = os.path.join(job_folder(spark, "employee_sketches", data_dir), "table")

@@ -82,8 +82,11 @@ def streaming_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_rate_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late checks changed each month's rate after it was first reported, kept current by a stream."""
-    return restatements(_run(spark, data_dir, "landed_measures", landed_measures, ["month", "landed_month"]))
+    """How late checks changed each month's rate after it was first reported: a table renewed on each refresh."""
+    table = os.path.join(job_folder(spark, "rate_restatements", table_path(data_dir, "ppe_checks")), "table")
+    landed = _run(spark, data_dir, "landed_measures", landed_measures, ["month", "landed_month"])
+    restatements(landed).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 def silent_cameras(spark: SparkSession, data_dir: str) -> DataFrame:

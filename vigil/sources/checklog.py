@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from vigil.functions.calendar import check_date, month_start, month_text
 from vigil.schema import LOG_COLUMNS, REQUIRED_COLUMNS
@@ -26,6 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def require_columns(df: DataFrame, columns=REQUIRED_COLUMNS) -> None:
     """Fail, before any work is done, when the log lacks a required column."""
     missing = [c for c in columns if c not in df.columns]

@@ -31,9 +31,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from vigil.functions.measures import is_compliant
+from vigil.sources.checklog import read_or_none
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -95,13 +95,6 @@ def upsert_writer(table: str, keys: Sequence[str] | None = None, compact_every:
     return write
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def read_upserted(
     spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType, upto: int | None = None
 ) -> DataFrame:
@@ -110,11 +103,11 @@ def read_upserted(
     Reads the latest snapshot (if any) and only the change partitions written
     after it; ``upto`` reads the table as of that batch.
     """
-    changes = _read(spark, table)
+    changes = read_or_none(spark, table)
     if changes is None:
         return spark.createDataFrame([], schema)
     changes = changes.withColumn("batch", F.col("batch").cast("bigint"))
-    snaps = _read(spark, snapshot_folder(table))
+    snaps = read_or_none(spark, snapshot_folder(table))
     if snaps is not None:
         snaps = snaps.withColumn("upto", F.col("upto").cast("bigint"))
         if upto is not None:
