@@ -42,13 +42,13 @@ def spellings(df: DataFrame, columns: Sequence[str] = DIMENSIONS) -> DataFrame:
     return counts.withColumn("spelling", chosen).where("label <> spelling").select("dimension", "label", "spelling")
 
 
-def clean_checks(df: DataFrame) -> DataFrame:
-    """The log with one spelling for each label, without exact copies and checks without a usable time.
+def tidy_checks(df: DataFrame) -> DataFrame:
+    """Checks with a usable time, their labels without needless spaces; empty labels are null."""
+    return with_usable_time(df).select(*[_tidy(c).alias(c) if c in DIMENSIONS else c for c in LOG_COLUMNS])
 
-    Rows that differ in any column all stay, also under one ``check_id``.  Cleaning the result again changes nothing.
-    """
-    rows = with_usable_time(df).select(*[_tidy(c).alias(c) if c in DIMENSIONS else c for c in LOG_COLUMNS])
-    changes = spellings(rows)
+
+def respell(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Distinct rows with the labels replaced that ``changes``, from :func:`spellings`, lists."""
     for c in DIMENSIONS:
         # Few labels change, so Spark sends them to the log and does not move it.
         own = changes.where(F.col("dimension") == c).select(F.col("label").alias(c), "spelling")
@@ -56,6 +56,16 @@ def clean_checks(df: DataFrame) -> DataFrame:
     return rows.select(*LOG_COLUMNS).distinct()
 
 
+def clean_checks(df: DataFrame) -> DataFrame:
+    """The log with one spelling for each label, without exact copies and checks without a usable time.
+
+    Rows that differ in any column all stay, also under one ``check_id``.  Cleaning the result again changes nothing.
+    A job that stores the :func:`spellings` in between reads the log twice; this function reads it once per dimension.
+    """
+    rows = tidy_checks(df)
+    return respell(rows, spellings(rows))
+
+
 def merge_sources(log: DataFrame, uploads: DataFrame) -> DataFrame:
     """``{check_date, *dimensions, log_checks, checks}``: each distinct check of the log and of the uploaded files.
 

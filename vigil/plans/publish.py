@@ -77,7 +77,9 @@ def clean_check_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log without copies and with one spelling per label, and the checks without a usable time apart; return the former."""
     folder, log = job_folder(spark, "clean_log", data_dir), read_check_log(spark, data_dir)
     cleaning.without_usable_time(log).write.mode("overwrite").parquet(os.path.join(folder, "without_time"))
-    cleaning.clean_checks(log).write.mode("overwrite").parquet(os.path.join(folder, "table"))
+    rows, changes = cleaning.tidy_checks(log), os.path.join(folder, "spellings")
+    cleaning.spellings(rows).write.mode("overwrite").parquet(changes)
+    cleaning.respell(rows, spark.read.parquet(changes)).write.mode("overwrite").parquet(os.path.join(folder, "table"))
     return spark.read.parquet(os.path.join(folder, "table"))
 
 
