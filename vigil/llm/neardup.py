@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import saved, small
+from vigil.llm.common import BROADCAST_ROWS, saved, small
 from vigil.llm.words import distinct_shingles, mix, portions
 
 WIDTH = 5
@@ -41,6 +41,8 @@ SKETCH_BITS = 512
 MARGIN = 0.16
 #: Texts of a bucket or cluster that are compared in one task at a time.
 BLOCK = 512
+#: Bound on the number of nodes whose links are taken to have too many for one task.
+BUSY_NODES = 100_000
 
 _RANDOM = np.random.default_rng(11)
 _FLIP = _RANDOM.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
@@ -160,6 +162,21 @@ def _bucket_links(rows: DataFrame, similar: float) -> DataFrame:
     return others.repartition("key").sortWithinPartitions("key", "node").mapInArrow(link, "a long, b long").union(stars)
 
 
+def _with_low(links: DataFrame, most: int) -> DataFrame:
+    """Every (a, b) of ``links`` with ``low``, the smallest ``b`` of its ``a``; there are at most ``most`` links.
+
+    No task gathers the links of a node that has very many: such nodes are few, so their ``low`` is
+    broadcast, and so is that of all nodes where there are few links.
+    """
+    low = links.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+    if most <= BROADCAST_ROWS:
+        return links.join(F.broadcast(low.drop("n")), "a")
+    busy = F.col("n") > most // BUSY_NODES  # true of fewer than BUSY_NODES nodes
+    hubs = F.broadcast(low.filter(busy).drop("n"))
+    others = links.join(hubs.select("a"), "a", "left_anti").join(low.filter(~busy).drop("n"), "a")
+    return links.join(hubs, "a").unionByName(others)
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node that each linked node can reach.
 
@@ -174,11 +191,11 @@ def components(links: DataFrame) -> DataFrame:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = state
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-        large = both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        lower = large.join(low, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        pairs = saved(lower.union(low).distinct(), "links")
+        known = _with_low(both, 2 * state[0]).withColumn("low", F.least("a", "low"))
+        large = known.filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        known = _with_low(large, 2 * state[0])
+        links = F.array(F.struct("a", F.col("low").alias("b")), F.struct("b", "low").cast("struct<a:long,b:long>"))
+        pairs = saved(known.select(F.inline(links)).filter("a != b").distinct(), "links")
 
 
 def _set_links(rows: DataFrame, percent: int) -> DataFrame:
