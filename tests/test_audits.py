@@ -45,6 +45,17 @@ def test_repeated_check_audit(spark):
     assert got == {"2024-01-01": (1, 2), "2024-01-03": (1, 1)}
 
 
+def test_whole_rows_are_counted_only_where_their_copies_meet(spark):
+    from vigil.operators.cleaning import clean_checks
+    from vigil.operators.counts import repeated_check_audit
+
+    # Nothing is grouped below the shuffle that brings copies together, so no task holds its whole split of the log.
+    for job in (repeated_check_audit, clean_checks):
+        plan = job(edge_log(spark, ROWS))._jdf.queryExecution().executedPlan().toString()
+        main = plan.split("BroadcastExchange")[0]
+        assert main.rindex(" Exchange hashpartitioning(check_id") > main.rindex("HashAggregate(keys=[check_id"), plan
+
+
 def test_camera_rate_pools_the_thirty_days_before(spark):
     import datetime as dt
 

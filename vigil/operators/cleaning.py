@@ -53,7 +53,8 @@ def respell(rows: DataFrame, changes: DataFrame) -> DataFrame:
         # Few labels change, so Spark sends them to the log and does not move it.
         own = changes.where(F.col("dimension") == c).select(F.col("label").alias(c), "spelling")
         rows = rows.join(own, c, "left").withColumn(c, F.coalesce("spelling", c)).drop("spelling")
-    return rows.select(*LOG_COLUMNS).distinct()
+    # Nearly all rows differ, so they are dealt out before copies are dropped: no task holds a whole split of the log.
+    return rows.select(*LOG_COLUMNS).repartition(*LOG_COLUMNS).distinct()
 
 
 def clean_checks(df: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.measures import measures_of, outcome_mode, per_mode, row_count
 from vigil.schema import MODES, NAMED_OUTCOMES
+from vigil.session import spread
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -320,8 +321,11 @@ def repeated_check_audit(df: DataFrame) -> DataFrame:
     ``repeated_groups`` counts distinct rows that occur more than once and
     ``extra_copies`` the rows beyond the first of each.  Repeats still count
     as separate checks in every other job; this shows where they enter.
+
+    Nearly all rows differ, so counting before the shuffle would shrink nothing and
+    hold a whole split of the log in each task.  Rows are dealt out first instead.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    copies = spread(df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return copies.groupBy("source_file", F.to_date("loaded_at").alias("landing_date")).agg(
         F.count(F.lit(1)).alias("repeated_groups"), F.sum(F.col("copies") - 1).alias("extra_copies")
     )
